@@ -26,7 +26,8 @@ def _prefs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def popularity_prefs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The day's rows of its top packages, valued by the package's install count."""
-    installs = read_table(spark, base_dir, "install_log")
+    installs = read_table(spark, base_dir, "install_log").filter(
+        F.col("user_id").isNotNull() & F.col("package").isNotNull())
     top = inst.top_items(installs, REPORT_DATE, TOP_K)
     return rec.popularity_prefs(installs, top, REPORT_DATE)
 
