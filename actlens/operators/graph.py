@@ -7,7 +7,7 @@ lineage is cut by a reliable checkpoint every round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from actlens.session import ensure_checkpoint_dir
@@ -76,19 +76,20 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
                 .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
                 .repartition(n, "src")
                 .checkpoint())
-    ids = vertices.select("id").distinct().repartition(n, "id").checkpoint()
-    ranks = ids.withColumn("rank", F.lit(float(reset))).checkpoint()
+    ranks = (vertices.select("id").distinct()
+             .select("id", F.lit(float(reset)).alias("rank"), F.lit(None).cast("double").alias("delta"))
+             .checkpoint())
     for _ in range(int(max_iter)):
-        contrib = (weighted.join(ranks.withColumnRenamed("id", "src"), "src")
+        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
-        new = (ids.join(contrib, "id", "left")
-               .select("id", (F.lit(reset) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                       .alias("rank"))
-               .checkpoint())
-        delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-        ranks = new
+        fresh = F.lit(reset) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+        step = (ranks.join(contrib, "id", "left")
+                .select("id", fresh.alias("rank"), F.abs(fresh - F.col("rank")).alias("delta")))
+        # the largest change is gathered while the checkpoint job runs: no extra pass
+        watch = Observation()
+        ranks = step.observe(watch, F.max("delta").alias("max_delta")).checkpoint()
+        delta = watch.get.get("max_delta")
         if delta is None or delta <= tol:
             break
-    return ranks
+    return ranks.select("id", "rank")

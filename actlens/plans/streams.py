@@ -158,20 +158,28 @@ def batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     gets one ``word,count`` output folder named by its start time.
     """
     lines = table_stream(spark, base_dir, "text_feed", max_files_per_trigger=1)
-    words = rs.words(lines, keep=("received_at",))
-    counts = rs.windowed_counts(words, "received_at", "word", BATCH_INTERVAL)
-    log, ck = fresh_path(spark, "batch-words-log"), fresh_path(spark, "batch-words-ck")
-    rs.run_to_changelog(counts, log, ck)
-    final = (runner.latest_by_key(spark, log, ["window_start", "word"], ["cnt"])
-             .filter(F.col("cnt") > 1)
+    return word_counts_per_batch(spark, lines, fresh_path(spark, "batch-words"),
+                                 fresh_path(spark, "batch-words-log"),
+                                 fresh_path(spark, "batch-words-ck"))
+
+
+def word_counts_per_batch(spark: SparkSession, lines: DataFrame, out_dir: str, log_dir: str,
+                          checkpoint: str, time_col: str = "received_at",
+                          min_count: int = 2) -> DataFrame:
+    """Count words per batch of ``time_col`` and write each batch's repeated words.
+
+    ``out_dir`` gets one folder per batch, named by its start time, holding
+    ``word,count`` lines; a batch without repeated words gets no folder.
+    """
+    words = rs.words(lines, keep=(time_col,))
+    counts = rs.windowed_counts(words, time_col, "word", BATCH_INTERVAL)
+    rs.run_to_changelog(counts, log_dir, checkpoint)
+    final = (runner.latest_by_key(spark, log_dir, ["window_start", "word"], ["cnt"])
+             .filter(F.col("cnt") >= min_count)
              .withColumnRenamed("window_start", "batch_start"))
-    out = fresh_path(spark, "batch-words")
     write_batch_counts(final.withColumn("batch_start", F.date_format(
-        "batch_start", "yyyy-MM-dd'T'HH-mm-ss")), out, "batch_start")
-    back = (spark.read.schema("word STRING, cnt BIGINT, batch_start STRING").csv(out))
-    # a word is never NULL: an empty field in the files is the empty word
-    return back.select(F.to_timestamp("batch_start", "yyyy-MM-dd'T'HH-mm-ss").alias("batch_start"),
-                       F.coalesce("word", F.lit("")).alias("word"), "cnt")
+        "batch_start", "yyyy-MM-dd'T'HH-mm-ss")), out_dir, "batch_start")
+    return final.select("batch_start", "word", "cnt")
 
 
 def log_message_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,3 +56,21 @@ def test_distinct_values_emit_each_once(spark, scratch):
     rs.run_append(rs.distinct_values(stream, "v"), f"{scratch}/out", f"{scratch}/ck")
     got = sorted(r["v"] for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == ["x", "y", "z"]
+
+
+def test_one_output_per_batch(spark, scratch):
+    import datetime as dt
+    import glob
+    t0 = dt.datetime(2024, 1, 5, 10, 0, 0)
+    rows = [(t0, "x y x"), (t0 + dt.timedelta(seconds=1), "x"), (t0 + dt.timedelta(seconds=3), "y z"),
+            (t0 + dt.timedelta(seconds=6), "p  q  r")]
+    src = f"{scratch}/src"
+    spark.createDataFrame(rows, "received_at TIMESTAMP, value STRING").write.parquet(src)
+    lines = spark.readStream.schema("received_at TIMESTAMP, value STRING").parquet(src)
+    got = streams.word_counts_per_batch(spark, lines, f"{scratch}/out", f"{scratch}/log", f"{scratch}/ck")
+    assert sorted((str(r["batch_start"]), r["word"], r["cnt"]) for r in got.collect()) == [
+        ("2024-01-05 10:00:00", "x", 3), ("2024-01-05 10:00:06", "", 2)]
+    folders = sorted(p.rsplit("=", 1)[1] for p in glob.glob(f"{scratch}/out/batch_start=*"))
+    assert folders == ["2024-01-05T10-00-00", "2024-01-05T10-00-06"]
+    text = "".join(open(f).read() for f in glob.glob(f"{scratch}/out/batch_start=2024-01-05T10-00-00/*.csv"))
+    assert text.strip() == "x,3"
