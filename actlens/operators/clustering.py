@@ -182,8 +182,12 @@ def kmeans_restarts(points: DataFrame, id_col: str, features: str, k: int = 10,
     ``id_col`` gives each row a stable identity for the seeded draws.
     """
     _ship_with_tasks()
-    data = (points.select(F.col(id_col).alias("id"), F.col(features).alias("f"))
-            .persist())
+    data = points.select(F.col(id_col).alias("id"), F.col(features).alias("f"))
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        # a small table read from one file would otherwise score in one task
+        data = data.repartition(cores)
+    data = data.persist()
     first = data.select("f").first()
     if first is None:
         data.unpersist()
@@ -195,11 +199,14 @@ def kmeans_restarts(points: DataFrame, id_col: str, features: str, k: int = 10,
                                          step, seed, dims)
     active = np.ones(runs, dtype=bool)
     for _ in range(int(max_iter)):
-        n, _, s = _lloyd_pass(data, centres, dims)
-        moved = np.where(n[:, :, None] > 0, s / np.maximum(n, 1)[:, :, None], centres)
-        shift = np.sqrt(((moved - centres) ** 2).sum(axis=2)).max(axis=1)
-        centres = np.where(active[:, None, None], moved, centres)
-        active &= shift > tol
+        live = np.flatnonzero(active)
+        # converged runs keep their centres; only the others are scored again
+        n, _, s = _lloyd_pass(data, centres[live], dims)
+        current = centres[live]
+        moved = np.where(n[:, :, None] > 0, s / np.maximum(n, 1)[:, :, None], current)
+        shift = np.sqrt(((moved - current) ** 2).sum(axis=2)).max(axis=1)
+        centres[live] = moved
+        active[live[shift <= tol]] = False
         if not active.any():
             break
     n, cost, _ = _lloyd_pass(data, centres, dims)

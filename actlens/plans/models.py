@@ -31,7 +31,10 @@ def install_examples(spark: SparkSession, base_dir: str, three_class: bool = Fal
     """
     installs = read_table(spark, base_dir, "install_log")
     scores = read_table(spark, base_dir, "user_scores")
-    vocab = [r[0] for r in fe.item_index(installs, REPORT_DATE).orderBy("idx").collect()]
+    day = installs.filter((F.col("report_date") == F.lit(REPORT_DATE).cast("date"))
+                          & F.col("package").isNotNull())
+    # the dictionary is model-sized: the vectoriser holds it anyway
+    vocab = [r[0] for r in day.select("package").distinct().orderBy("package").collect()]
     items = inst.items_per_user(installs, REPORT_DATE)
     users = (installs.filter(F.col("report_date") == F.lit(REPORT_DATE).cast("date"))
              .filter(F.col("user_id").isNotNull()).select("user_id").distinct())
@@ -52,11 +55,13 @@ def _split(ex: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _report(spark: SparkSession, train: DataFrame, test: DataFrame, model) -> DataFrame:
-    scored = model.transform(test)
-    acc = fe.accuracy(scored)
-    return spark.createDataFrame(
-        [(train.count(), test.count(), float(acc) if acc is not None else None)],
-        "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE")
+    """Train and test sizes and test accuracy, from one pass over each side."""
+    n_train = train.count()
+    stats = model.transform(test).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+    return spark.createDataFrame([(n_train, stats["n"], stats["acc"])],
+                                 "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE")
 
 
 def install_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
