@@ -7,7 +7,7 @@ lineage is cut by a reliable checkpoint every round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actlens.session import ensure_checkpoint_dir
@@ -86,10 +86,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
         fresh = F.lit(reset) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
         step = (ranks.join(contrib, "id", "left")
                 .select("id", fresh.alias("rank"), F.abs(fresh - F.col("rank")).alias("delta")))
-        # the largest change is gathered while the checkpoint job runs: no extra pass
-        watch = Observation()
-        ranks = step.observe(watch, F.max("delta").alias("max_delta")).checkpoint()
-        delta = watch.get.get("max_delta")
+        ranks = step.checkpoint()
+        # a small job over the checkpointed round, which holds each rank's change
+        delta = ranks.agg(F.max("delta")).first()[0]
         if delta is None or delta <= tol:
             break
     return ranks.select("id", "rank")

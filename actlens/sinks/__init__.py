@@ -2,10 +2,10 @@
 
 from actlens.sinks.files import write_batch_counts, write_delimited
 from actlens.sinks.jdbc import read_jdbc, write_jdbc_counts
-from actlens.sinks.kafka import kafka_write_options, write_kafka
+from actlens.sinks.kafka import kafka_rows, kafka_write_options, write_kafka
 from actlens.sinks.report import format_report
 
 __all__ = [
     "write_batch_counts", "write_delimited", "read_jdbc", "write_jdbc_counts",
-    "kafka_write_options", "write_kafka", "format_report",
+    "kafka_rows", "kafka_write_options", "write_kafka", "format_report",
 ]
