@@ -132,8 +132,8 @@ def candidate_scores(sim: DataFrame, prefs: DataFrame, user: str = "user_id",
     The user's rows are summed per item first, so the join on item sees one
     row per distinct (user, item).
     """
-    per_item = (prefs.groupBy(user, item)
-                .agg(F.sum(F.col(pref).cast("double")).alias("_p")))
+    # the same per-(user, item) aggregate as the similarities, so its exchange is reused
+    per_item = user_item_sums(prefs, user, item, pref).select(user, item, F.col("s1").alias("_p"))
     joined = per_item.join(sim.withColumnRenamed("item1", item), item)
     return (joined.groupBy(user, F.col("item2").alias(item))
             .agg(F.sum(F.col("_p") * F.col("similarity")).alias("score")))
@@ -145,6 +145,12 @@ def exclude_owned(scores: DataFrame, owned: DataFrame, user: str = "user_id",
     return scores.join(owned.select(user, item).distinct(), [user, item], "left_anti")
 
 
+def _owned(prefs: DataFrame, owned: DataFrame | None, user: str, item: str, pref: str) -> DataFrame:
+    if owned is not None:
+        return owned
+    return user_item_sums(prefs, user, item, pref).select(user, item)
+
+
 def _rank_order(item: str):
     # Near-equal floating sums depend on summation order; rank on a rounded
     # score so ties are broken by item id whatever the order of addition.
@@ -155,7 +161,7 @@ def recommend_top_n(sim: DataFrame, prefs: DataFrame, n: int = 30, owned: DataFr
                     user: str = "user_id", item: str = "item_id", pref: str = "pref") -> DataFrame:
     """Each user's ``n`` best unowned items, rank 1 best; users without candidates are absent."""
     scores = candidate_scores(sim, prefs, user, item, pref)
-    fresh = exclude_owned(scores, prefs if owned is None else owned, user, item)
+    fresh = exclude_owned(scores, _owned(prefs, owned, user, item, pref), user, item)
     return top_n_per_group(fresh, [user], _rank_order(item), n)
 
 
@@ -163,7 +169,7 @@ def recommend_all(sim: DataFrame, prefs: DataFrame, owned: DataFrame | None = No
                   user: str = "user_id", item: str = "item_id", pref: str = "pref") -> DataFrame:
     """All unowned candidates, globally sorted by user, ascending score, then item."""
     scores = candidate_scores(sim, prefs, user, item, pref)
-    fresh = exclude_owned(scores, prefs if owned is None else owned, user, item)
+    fresh = exclude_owned(scores, _owned(prefs, owned, user, item, pref), user, item)
     return fresh.orderBy(F.col(user).asc(), F.col("score").asc(), F.col(item).asc())
 
 

@@ -146,3 +146,49 @@ def test_top_users_come_from_the_ranks(spark, base):
     assert [r["position"] for r in top] == list(range(1, len(top) + 1))
     assert all(len(r["attrs"]) == 2 for r in top)
     assert [r["rank"] for r in top] == sorted((r["rank"] for r in top), reverse=True)
+
+
+def test_approximate_distinct_counts_are_close(spark, base):
+    from actlens.operators import logs as log_ops
+    from actlens.plans import installs, logs
+    approx = {r["report_date"]: r["users"] for r in installs.approx_daily_installers(spark, base).collect()}
+    exact = {r[0]: r[1] for r in spark.read.parquet(f"{base}/install_log.parquet")
+             .groupBy("report_date").agg(F.count_distinct("user_id")).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+    approx = {r["day"]: r["visitors"] for r in logs.approx_daily_visitors(spark, base).collect()}
+    parsed = log_ops.parse_access_log(spark.read.parquet(f"{base}/log_messages.parquet"))
+    exact = {r[0]: r[1] for r in parsed.groupBy(F.to_date("ts")).agg(F.count_distinct("ip")).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_best_of_restarts_meets_the_cost_bound(spark, base):
+    out = models.vector_kmeans_best_of(spark, base).orderBy("cluster").collect()
+    v = spark.read.parquet(f"{base}/vectors.parquet")
+    n = v.filter((F.size("features") == 4) & ~F.exists("features", lambda x: F.isnan(x))).count()
+    assert [r["cluster"] for r in out] == list(range(10))
+    assert [tuple(r["center"]) for r in out] == sorted(tuple(r["center"]) for r in out)
+    assert sum(r["size"] for r in out) == n
+    assert out[0]["cost"] <= 3.3 * n
+
+
+def test_pagerank_is_near_the_exact_fixed_point(spark, base):
+    kept, edges = graph._profile_subgraph(spark, base)
+    ranks = {r["id"]: r["rank"] for r in graph.follower_pagerank(spark, base).collect()}
+    ids = sorted(r["id"] for r in kept.collect())
+    pos = {v: i for i, v in enumerate(ids)}
+    e = [(r["src"], r["dst"]) for r in edges.collect()]
+    out = np.zeros(len(ids))
+    for s, _ in e:
+        out[pos[s]] += 1
+    m = np.zeros((len(ids), len(ids)))
+    for s, d in e:
+        m[pos[d], pos[s]] += 1.0 / out[pos[s]]
+    exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * m, np.full(len(ids), 0.15))
+    assert set(ranks) == set(ids)
+    assert all(abs(ranks[v] - exact[pos[v]]) <= 0.05 * exact[pos[v]] for v in ids)
+
+
+def test_regression_error_bound(spark, base):
+    assert models.svm_linear_regression(spark, base).first()["rmse"] <= 0.6
