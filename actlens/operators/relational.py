@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actlens.session import ensure_checkpoint_dir
+
 # Lookups with at most this many rows are shipped whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -60,8 +62,8 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     """Number rows 0, 1, 2, ... in ``order`` without funnelling them through one task.
 
     Rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row count of all earlier partitions (a table with one
-    row per partition).  Rows equal in every order column land in the same
+    checkpointed, and shifted by the row count of all earlier partitions (a
+    table with one row per partition).  Rows equal in every order column land in the same
     partition, so ties stay contiguous.
     """
     n = num_partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -69,7 +71,10 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
               .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
-    local = local.persist()
+    # written once to the reliable checkpoint folder: the offsets and the rows
+    # below read the same numbering, even if an executor is lost meanwhile
+    ensure_checkpoint_dir(df.sparkSession)
+    local = local.checkpoint()
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

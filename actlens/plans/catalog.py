@@ -26,6 +26,22 @@ def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     return spark.sql(stmt).selectExpr("tableName AS table_name")
 
 
+def run_sql(spark: SparkSession, statement: str, **tables: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword name, then run ``statement``.
+
+    Spark's own parser and optimiser handle the statement; there is no
+    parsing here.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
+def group_count(spark: SparkSession, table: str, column: str) -> DataFrame:
+    """``count(column)`` per value of ``column``: the NULL group counts 0."""
+    return spark.sql(f"SELECT `{column}`, count(`{column}`) AS cnt FROM {table} GROUP BY `{column}`")
+
+
 def list_catalog_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the activity tables in a fresh session and list its catalog."""
     fresh = spark.newSession()

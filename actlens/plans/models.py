@@ -50,8 +50,9 @@ def install_examples(spark: SparkSession, base_dir: str, three_class: bool = Fal
 
 
 def _split(ex: DataFrame) -> tuple[DataFrame, DataFrame]:
-    marked = fe.train_test_split(ex, (0.6, 0.4), SPLIT_SEED, key="user_id").persist()
-    return marked.filter("split = 'train'"), marked.filter("split = 'test'")
+    """Train rows (cached for the solver's passes) and test rows, split by user."""
+    marked = fe.train_test_split(ex, (0.6, 0.4), SPLIT_SEED, key="user_id")
+    return marked.filter("split = 'train'").persist(), marked.filter("split = 'test'")
 
 
 def _report(spark: SparkSession, train: DataFrame, test: DataFrame, model) -> DataFrame:
@@ -64,35 +65,44 @@ def _report(spark: SparkSession, train: DataFrame, test: DataFrame, model) -> Da
                                  "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE")
 
 
+def _fit_and_report(spark: SparkSession, examples: DataFrame, fit, echo=None) -> DataFrame:
+    """Split by user, fit on the train side, report sizes and test accuracy."""
+    train, test = _split(examples)
+    model = fit(train)
+    if echo is not None:
+        echo(model)
+    report = _report(spark, train, test, model)
+    train.unpersist()
+    return report
+
+
 def install_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression of the binary label on the day's packages; test accuracy."""
-    train, test = _split(install_examples(spark, base_dir))
-    model = mdl.fit_logistic(train, max_iter=100)
-    return _report(spark, train, test, model)
+    return _fit_and_report(spark, install_examples(spark, base_dir),
+                           lambda train: mdl.fit_logistic(train, max_iter=100))
 
 
 def install_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-class multinomial naive Bayes on the day's packages; test accuracy."""
-    train, test = _split(install_examples(spark, base_dir, three_class=True))
-    model = mdl.fit_naive_bayes(train, smoothing=1.0)
-    return _report(spark, train, test, model)
+    return _fit_and_report(spark, install_examples(spark, base_dir, three_class=True),
+                           lambda train: mdl.fit_naive_bayes(train, smoothing=1.0))
 
 
-def _fit_tree(spark: SparkSession, base_dir: str):
-    train, test = _split(install_examples(spark, base_dir, three_class=True))
-    return train, test, mdl.fit_decision_tree(train, max_depth=5, max_bins=32)
+def _fit_tree(train: DataFrame):
+    return mdl.fit_decision_tree(train, max_depth=5, max_bins=32)
 
 
 def install_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-class Gini decision tree on the day's packages; prints its rules."""
-    train, test, model = _fit_tree(spark, base_dir)
-    mdl.tree_rules(spark, model).show(truncate=False)
-    return _report(spark, train, test, model)
+    return _fit_and_report(spark, install_examples(spark, base_dir, three_class=True), _fit_tree,
+                           echo=lambda m: mdl.tree_rules(spark, m).show(truncate=False))
 
 
 def decision_tree_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted three-class tree's split rules, one line per row."""
-    _, _, model = _fit_tree(spark, base_dir)
+    train, _ = _split(install_examples(spark, base_dir, three_class=True))
+    model = _fit_tree(train)
+    train.unpersist()
     return mdl.tree_rules(spark, model)
 
 
@@ -132,10 +142,12 @@ def libsvm_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         "_row", F.xxhash64("file", "value"))
     rows = libsvm_from_lines(lines, "file")
     ex = _sparse_vectors(rows)
-    marked = fe.train_test_split(ex, (0.6, 0.4), SPLIT_SEED, key="_row").persist()
-    train, test = marked.filter("split = 'train'"), marked.filter("split = 'test'")
+    marked = fe.train_test_split(ex, (0.6, 0.4), SPLIT_SEED, key="_row")
+    train, test = marked.filter("split = 'train'").persist(), marked.filter("split = 'test'")
     model = mdl.fit_logistic(train, max_iter=100)
-    return _report(spark, train, test, model)
+    report = _report(spark, train, test, model)
+    train.unpersist()
+    return report
 
 
 def _regression_examples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +166,9 @@ def svm_linear_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = loaded.transform(ex)
     err = fe.rmse(scored)
     coef = [float(v) for v in loaded.coefficients.toArray()]
-    return spark.createDataFrame([(ex.count(), coef, float(err))],
+    rows = ex.count()
+    ex.unpersist()
+    return spark.createDataFrame([(rows, coef, float(err))],
                                  "rows BIGINT, coefficients ARRAY<DOUBLE>, rmse DOUBLE")
 
 

@@ -12,3 +12,8 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def from_rows(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small literal table (lookup values, a demo graph) with a declared schema."""
+    return spark.createDataFrame(list(rows), schema)

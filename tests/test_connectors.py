@@ -27,3 +27,14 @@ def test_socket_source_is_a_lazy_stream(spark):
 def test_jdbc_skips_empty_input(spark):
     empty = spark.createDataFrame([], "c1 STRING, c2 BIGINT")
     assert jdbc.write_jdbc_counts(empty, "jdbc:derby:memory:never;create=true", "T") is False
+
+
+def test_sql_helpers(spark):
+    from actlens.plans.catalog import group_count, list_tables, run_sql
+    from actlens.sources.tables import from_rows
+    t = from_rows(spark, [("a", "x"), ("b", None), ("c", None)], "k STRING, channel STRING")
+    out = run_sql(spark, "SELECT l.k FROM t_sql AS l WHERE l.channel = 'x'", t_sql=t)
+    assert [r["k"] for r in out.collect()] == ["a"]
+    counts = {r["channel"]: r["cnt"] for r in group_count(spark, "t_sql", "channel").collect()}
+    assert counts == {"x": 1, None: 0}
+    assert "t_sql" in [r["table_name"] for r in list_tables(spark).collect()]
