@@ -172,6 +172,14 @@ def svm_linear_regression(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "rows BIGINT, coefficients ARRAY<DOUBLE>, rmse DOUBLE")
 
 
+def linear_regression_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weights ``w0`` to ``w9`` and the intercept of the least-squares fit, as rows."""
+    ex = _regression_examples(spark, base_dir).persist()
+    model = mdl.fit_linear_regression(ex, max_iter=100)
+    ex.unpersist()
+    return mdl.model_coefficients(spark, model)
+
+
 def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions of a regression model before saving and after reloading it."""
     ex = _regression_examples(spark, base_dir).persist()
