@@ -20,7 +20,7 @@ from actlens.plans.logs import (
 )
 from actlens.session import fresh_path
 from actlens.sinks.files import write_batch_counts
-from actlens.sinks.jdbc import read_jdbc
+from actlens.sinks.jdbc import batch_written, read_jdbc
 from actlens.sources.streams import file_lines, table_stream
 from actlens.sources.tables import read_table
 from actlens.streaming import running as rs
@@ -99,6 +99,8 @@ def region_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _window_jdbc_writer(url: str, table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_written(batch.sparkSession, url, table, batch_id, derby_props()):
+            return
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
          .write.jdbc(url, table, mode="append",
                      properties={**derby_props(), "createTableColumnTypes": "url VARCHAR(32672)"}))

@@ -38,3 +38,14 @@ def test_sql_helpers(spark):
     counts = {r["channel"]: r["cnt"] for r in group_count(spark, "t_sql", "channel").collect()}
     assert counts == {"x": 1, None: 0}
     assert "t_sql" in [r["table_name"] for r in list_tables(spark).collect()]
+
+
+def test_jdbc_batches_are_written_once(spark):
+    url = "jdbc:derby:memory:once;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    snap = spark.createDataFrame([("10.0.0.1", 3), ("10.0.0.2", 1)], "c1 STRING, c2 BIGINT")
+    assert jdbc.write_jdbc_counts(snap, url, "SNAP", props, batch_id=0)
+    assert not jdbc.write_jdbc_counts(snap, url, "SNAP", props, batch_id=0)
+    assert jdbc.write_jdbc_counts(snap, url, "SNAP", props, batch_id=1)
+    back = jdbc.read_jdbc(spark, url, "SNAP", props)
+    assert back.count() == 4 and back.select("batch_id").distinct().count() == 2
