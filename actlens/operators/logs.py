@@ -17,9 +17,12 @@ from actlens.functions.text import jvm_split
 # Token positions used by the positional reader (split on single spaces).
 IP_TOKEN, URL_TOKEN, BROWSER_TOKEN = 0, 6, 12
 
+# Possessive quantifiers: every field is followed by a character it cannot
+# contain (a space or a quote), so giving characters back can never help a
+# match; forbidding it keeps very long, truncated lines from backtracking.
 ACCESS_LOG_PATTERN = (
-    r'^(\S+) +(\S+) +(\S+) +\[([^\]]+)\] +"(\S+) +(\S+) +([^"]*?)" +(\d{3}) +(\S+) +(\S+)'
-    r' +"([^"]*)" +"([^"]*)" +"([^"]*)" *$'
+    r'^(\S++) ++(\S++) ++(\S++) ++\[([^\]]++)\] ++"(\S++) ++(\S++) ++([^"]*+)" ++(\d{3}) ++(\S++)'
+    r' ++(\S++) ++"([^"]*+)" ++"([^"]*+)" ++"([^"]*+)" *+$'
 )
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _FIELDS = ["ip", "ident", "auth", "time", "method", "url", "protocol", "status", "bytes",
