@@ -31,6 +31,17 @@ def property_graph_vertices(edges: DataFrame, vertices: DataFrame | None = None,
             .select("id", F.coalesce(F.col("_a"), fallback).alias("attrs")))
 
 
+def attach_vertex_attrs(vertices: DataFrame, table: DataFrame, key: str, value: str,
+                        default: Column, name: str | None = None) -> DataFrame:
+    """Left-join a per-vertex value onto the vertices; missing ones get ``default``.
+
+    Rows of ``table`` whose key is not a vertex are dropped.
+    """
+    t = table.select(F.col(key).alias("id"), F.col(value).alias("_v"))
+    return (vertices.join(t, "id", "left")
+            .withColumn(name or value, F.coalesce(F.col("_v"), default)).drop("_v"))
+
+
 def count_vertices(vertices: DataFrame, predicate: Column) -> int:
     return vertices.filter(predicate).count()
 

@@ -93,6 +93,12 @@ def model_coefficients(spark: SparkSession, model) -> DataFrame:
     return spark.createDataFrame(rows, "term STRING, value DOUBLE")
 
 
+def cluster_centres(spark: SparkSession, model: KMeansModel) -> DataFrame:
+    """A fitted k-means model's centres as ``cluster, center`` rows."""
+    rows = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+    return spark.createDataFrame(rows, "cluster INT, center ARRAY<DOUBLE>")
+
+
 def tree_rules(spark: SparkSession, model) -> DataFrame:
     """The fitted tree's rules, one text line per row with its line number."""
     lines = model.toDebugString.splitlines()

@@ -252,3 +252,17 @@ def test_graph(spark):
     expected = {1: 1.459459, 2: 1.390541, 3: 0.15, 5: 0.15}
     for v, r in expected.items():
         assert abs(ranks[v] - r) < 0.01
+
+
+def test_attach_vertex_attrs(spark):
+    verts = spark.createDataFrame([(1,), (2,)], "id BIGINT")
+    table = spark.createDataFrame([(1, 0.5), (9, 2.0)], "user BIGINT, score DOUBLE")
+    got = {r["id"]: r["score"] for r in g.attach_vertex_attrs(verts, table, "user", "score", F.lit(0.0)).collect()}
+    assert got == {1: 0.5, 2: 0.0}
+
+
+def test_cluster_centres_table(spark):
+    pts = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (10.0, 0.0), (10.0, 1.0)], "x DOUBLE, y DOUBLE")
+    model = mdl.fit_kmeans(mdl.dense_vector(pts.withColumn("a", F.array("x", "y")), "a"), k=2, seed=3)
+    centres = sorted(tuple(r["center"]) for r in mdl.cluster_centres(spark, model).collect())
+    assert centres == [(0.0, 0.5), (10.0, 0.5)]
