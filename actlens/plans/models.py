@@ -182,7 +182,7 @@ def linear_regression_coefficients(spark: SparkSession, base_dir: str) -> DataFr
 
 def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions of a regression model before saving and after reloading it."""
-    ex = _regression_examples(spark, base_dir).persist()
+    ex = _regression_examples(spark, base_dir)
     model = mdl.fit_linear_regression(ex, max_iter=100)
     path = fresh_path(spark, "linreg-model")
     mdl.save_model(model, path)

@@ -66,7 +66,7 @@ def running_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_top_ips_to_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten busiest IPs so far, appended to a JDBC table after every batch."""
-    url = derby_url(fresh_path(spark, "topips").rsplit("/", 1)[-1].replace("-", "_"))
+    url = derby_url(spark, "topips-db")
     append = rs.jdbc_snapshot_appender(url, "TOP_IPS", rs.c1_c2("ip"), derby_props())
     _running_top(spark, base_dir, "ip", 10, "top-ips-jdbc", extra=append)
     table = read_jdbc(spark, url, "TOP_IPS", derby_props())
@@ -87,7 +87,7 @@ def region_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     ranges = read_table(spark, base_dir, "ip_ranges")
     regions = log_ops.ip_region(_fields_stream(spark, base_dir), ranges)
     counts = rs.running_counts(regions, "region")
-    url = derby_url(fresh_path(spark, "regions").rsplit("/", 1)[-1].replace("-", "_"))
+    url = derby_url(spark, "regions-db")
     append = rs.jdbc_snapshot_appender(url, "REGION_HITS", rs.c1_c2("region"), derby_props())
     out, ck = fresh_path(spark, "regions"), fresh_path(spark, "regions-ck")
     rs.run_snapshots(counts, out, ck, lambda df: df, extra=append)
@@ -117,7 +117,7 @@ def sliding_url_counts(spark: SparkSession, base_dir: str,
     """
     counts = rs.windowed_counts(_fields_stream(spark, base_dir), "ingest_ts", "url",
                                 SLIDING_LENGTH, BATCH_INTERVAL, watermark)
-    url = derby_url(fresh_path(spark, "windows").rsplit("/", 1)[-1].replace("-", "_"))
+    url = derby_url(spark, "windows-db")
     ck = fresh_path(spark, "windows-ck")
     q = runner.start(counts, ck, "update", _window_jdbc_writer(url, "URL_WINDOWS"))
     runner.drain(q)
