@@ -28,10 +28,13 @@ from actlens.streaming import runner
 
 BATCH_INTERVAL = "3 seconds"
 SLIDING_LENGTH = "5 minutes"
+# Files of a replayed table per micro-batch: bounds each batch's size while
+# keeping the number of batches (each a few jobs) small on tables of many files.
+FILES_PER_BATCH = 1000
 
 
 def _log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table_stream(spark, base_dir, "log_messages", max_files_per_trigger=1)
+    return table_stream(spark, base_dir, "log_messages", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _fields_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +150,7 @@ def sliding_url_counts_log_time(spark: SparkSession, base_dir: str,
 
 def running_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every word since the text stream began."""
-    lines = table_stream(spark, base_dir, "text_feed", max_files_per_trigger=1)
+    lines = table_stream(spark, base_dir, "text_feed", max_files_per_trigger=FILES_PER_BATCH)
     out, ck = fresh_path(spark, "words"), fresh_path(spark, "words-ck")
     rs.run_to_changelog(rs.running_counts(rs.words(lines), "word"), out, ck)
     return runner.latest_by_key(spark, out, ["word"], ["cnt"])
@@ -159,7 +162,7 @@ def batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     Counts never carry over between batches.  Each batch with such words
     gets one ``word,count`` output folder named by its start time.
     """
-    lines = table_stream(spark, base_dir, "text_feed", max_files_per_trigger=1)
+    lines = table_stream(spark, base_dir, "text_feed", max_files_per_trigger=FILES_PER_BATCH)
     return word_counts_per_batch(spark, lines, fresh_path(spark, "batch-words"),
                                  fresh_path(spark, "batch-words-log"),
                                  fresh_path(spark, "batch-words-ck"))
@@ -208,14 +211,15 @@ def ingest_rolled_files(spark: SparkSession, watch_dir: str, out_dir: str, check
 
 
 def running_ip_counts_from(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                           trigger: str = BATCH_INTERVAL) -> DataFrame:
+                           trigger: str = BATCH_INTERVAL,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the per-IP running count over the Parquet files of ``source_dir``.
 
     Stopping and calling again with the same ``checkpoint`` resumes from the
     files and state already processed, so no input is lost or counted twice.
     """
     schema = "msg_offset BIGINT, msg_key STRING, value STRING, ingest_ts TIMESTAMP"
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     counts = rs.running_counts(log_ops.log_fields(stream), "ip")
     rs.run_to_changelog(counts, out_dir, checkpoint, trigger)

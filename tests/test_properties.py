@@ -8,7 +8,6 @@ from actlens.operators import clustering as cl
 from actlens.operators import features as fe
 from actlens.operators import generators as gen
 from actlens.operators import graph as g
-from actlens.operators import recommend as rec
 from actlens.plans import features, graph, models, recommend
 from tests.conftest import tables
 

@@ -20,7 +20,7 @@ def test_running_counts_over_many_batches(spark, scratch):
     src = f"{scratch}/src"
     log.repartition(5).write.parquet(src)
     out = streams.running_ip_counts_from(spark, src, f"{scratch}/out", f"{scratch}/ck",
-                                         trigger=runner.AVAILABLE_NOW)
+                                         trigger=runner.AVAILABLE_NOW, files_per_batch=1)
     batches = spark.read.parquet(f"{scratch}/out").select("batch_id").distinct().count()
     assert batches >= 2
     expected = logs.log_fields(log).groupBy("ip").agg(F.count("*").alias("cnt"))
