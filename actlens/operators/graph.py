@@ -7,10 +7,12 @@ lineage is cut by a reliable checkpoint every round.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actlens.session import ensure_checkpoint_dir
+from actlens.session import ensure_checkpoint_dir, fresh_path
 
 
 def property_graph_vertices(edges: DataFrame, vertices: DataFrame | None = None,
@@ -72,24 +74,40 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     (or after ``max_iter`` rounds).  Ranks are not normalised and vertices
     without out-edges pass nothing on.  Parallel edges count separately.
 
-    Edges carry their weight ``1 / outdeg(src)`` and are hash-partitioned on
-    ``src`` once and checkpointed; the ranks are kept partitioned on the
-    vertex id, so the per-round join does not move the edges again.  Each
-    round's ranks are written to the reliable checkpoint folder, which cuts
-    the lineage and survives the loss of an executor.
+    Edges carry their weight ``1 / outdeg(src)`` and are written once as a
+    table bucketed on ``src``, so each round's join moves only the ranks (one
+    row per vertex) to the edges.  Each round's ranks are written to the
+    reliable checkpoint folder, which cuts the lineage and survives the loss
+    of an executor.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    damping = 1.0 - reset
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = (edges.join(outdeg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
-                .repartition(n, "src")
-                .checkpoint())
+    # Written once as a table bucketed on src: a bucketed scan keeps its
+    # partitioning (a checkpoint or, under adaptive execution, a cache would
+    # not), so each round moves the ranks to the edges and never the edges.
+    edge_table = f"actlens_pagerank_edges_{uuid.uuid4().hex}"
+    (edges.join(outdeg, "src")
+     .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
+     .write.bucketBy(n, "src").sortBy("src")
+     .option("path", fresh_path(spark, "pagerank-edges"))
+     .saveAsTable(edge_table))
+    weighted = spark.table(edge_table)
     ranks = (vertices.select("id").distinct()
              .select("id", F.lit(float(reset)).alias("rank"), F.lit(None).cast("double").alias("delta"))
              .checkpoint())
+    try:
+        ranks = _pagerank_rounds(weighted, ranks, reset, tol, max_iter)
+    finally:
+        # the table's name only; its files stay in this run's scratch folder
+        spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
+    return ranks.select("id", "rank")
+
+
+def _pagerank_rounds(weighted: DataFrame, ranks: DataFrame, reset: float, tol: float,
+                     max_iter: int) -> DataFrame:
+    damping = 1.0 - reset
     for _ in range(int(max_iter)):
         contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id"))
@@ -102,4 +120,4 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
         delta = ranks.agg(F.max("delta")).first()[0]
         if delta is None or delta <= tol:
             break
-    return ranks.select("id", "rank")
+    return ranks

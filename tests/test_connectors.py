@@ -49,3 +49,11 @@ def test_jdbc_batches_are_written_once(spark):
     assert jdbc.write_jdbc_counts(snap, url, "SNAP", props, batch_id=1)
     back = jdbc.read_jdbc(spark, url, "SNAP", props)
     assert back.count() == 4 and back.select("batch_id").distinct().count() == 2
+
+
+def test_catalog_lists_exactly_the_inputs(spark):
+    from actlens.plans import catalog, graph
+    from tests.conftest import tables
+    graph.follower_pagerank(spark, tables("sf0.001")).collect()
+    names = sorted(r["table_name"] for r in catalog.list_catalog_tables(spark, tables("sf0.001")).collect())
+    assert names == sorted(catalog.ACTIVITY_TABLES)
