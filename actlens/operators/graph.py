@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actlens.operators.relational import partitions_for
 from actlens.session import ensure_checkpoint_dir, fresh_path
 
 
@@ -82,7 +83,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partitions_for(edges)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     # Written once as a table bucketed on src: a bucketed scan keeps its
     # partitioning (a checkpoint or, under adaptive execution, a cache would

@@ -23,6 +23,16 @@ def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def partitions_for(df: DataFrame) -> int:
+    """A partition count that grows with the input: its own splits, at least the shuffle setting.
+
+    File scans split inputs into pieces of ``spark.sql.files.maxPartitionBytes``,
+    so keeping at least that many partitions keeps each one bounded in size.
+    """
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(df.rdd.getNumPartitions(), shuffle, 1)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with an optional 1-based rank.
 
@@ -66,7 +76,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     table with one row per partition).  Rows equal in every order column land in the same
     partition, so ties stay contiguous.
     """
-    n = num_partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    n = num_partitions or partitions_for(df)
     ranged = (df.repartitionByRange(n, *order)
               .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
