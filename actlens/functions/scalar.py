@@ -57,7 +57,11 @@ _DOTTED = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
 
 def ipv4_to_long(ip: Column) -> Column:
-    """``a*16777216 + b*65536 + c*256 + d`` for a dotted IPv4 text, else NULL."""
-    parts = [F.regexp_extract(ip, _DOTTED, i).cast("bigint") for i in range(1, 5)]
-    value = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
+    """``a*16777216 + b*65536 + c*256 + d`` for a dotted IPv4 text, else NULL.
+
+    One regex validates the text; the parts then come from a plain split.
+    """
+    parts = F.split(ip, r"\.", 4)
+    value = (parts[0].cast("bigint") * 16777216 + parts[1].cast("bigint") * 65536
+             + parts[2].cast("bigint") * 256 + parts[3].cast("bigint"))
     return F.when(ip.rlike(_DOTTED), value)

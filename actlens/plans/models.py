@@ -137,10 +137,14 @@ def _sparse_vectors(df: DataFrame) -> DataFrame:
 
 
 def libsvm_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logistic regression on the 'classify/' LIBSVM lines; test accuracy."""
+    """Logistic regression on the 'classify/' LIBSVM lines; test accuracy.
+
+    Lines whose label is not 0 or 1 are not examples of a binary problem and
+    are left out before the split.
+    """
     lines = _svm_lines(spark, base_dir, "classify/").withColumn(
         "_row", F.xxhash64("file", "value"))
-    rows = libsvm_from_lines(lines, "file")
+    rows = libsvm_from_lines(lines, "file").filter(F.col("label").isin(0.0, 1.0))
     ex = _sparse_vectors(rows)
     marked = fe.train_test_split(ex, (0.6, 0.4), SPLIT_SEED, key="_row")
     train, test = marked.filter("split = 'train'").persist(), marked.filter("split = 'test'")
