@@ -57,3 +57,16 @@ def test_catalog_lists_exactly_the_inputs(spark):
     graph.follower_pagerank(spark, tables("sf0.001")).collect()
     names = sorted(r["table_name"] for r in catalog.list_catalog_tables(spark, tables("sf0.001")).collect())
     assert names == sorted(catalog.ACTIVITY_TABLES)
+
+
+def test_delimited_writer_creates_only_when_missing(spark, scratch):
+    from actlens.sinks.files import write_delimited
+    first = spark.createDataFrame([(1, 1.0, None)], "point_id BIGINT, x DOUBLE, y DOUBLE")
+    second = spark.createDataFrame([(2, 2.0, 2.0)], "point_id BIGINT, x DOUBLE, y DOUBLE")
+    path = f"{scratch}/points"
+    schema = "point_id BIGINT, x DOUBLE, y DOUBLE"
+    write_delimited(first, path)
+    write_delimited(second, path)
+    assert [tuple(r) for r in spark.read.schema(schema).csv(path).collect()] == [(1, 1.0, None)]
+    write_delimited(second, path, mode="overwrite")
+    assert [tuple(r) for r in spark.read.schema(schema).csv(path).collect()] == [(2, 2.0, 2.0)]

@@ -74,3 +74,18 @@ def test_one_output_per_batch(spark, scratch):
     assert folders == ["2024-01-05T10-00-00", "2024-01-05T10-00-06"]
     text = "".join(open(f).read() for f in glob.glob(f"{scratch}/out/batch_start=2024-01-05T10-00-00/*.csv"))
     assert text.strip() == "x,3"
+
+
+def test_log_time_windows_never_exceed_the_full_count(spark):
+    base = tables("sf0.01")
+    got = streams.sliding_url_counts_log_time(spark, base)
+    rows = got.collect()
+    assert rows
+    assert all((r["window_end"] - r["window_start"]).total_seconds() == 300 for r in rows)
+    assert all(r["window_start"].second == 0 and r["cnt"] >= 1 for r in rows)
+    parsed = logs.parse_access_log(spark.read.parquet(os.path.join(base, "log_messages.parquet")))
+    full = (parsed.filter(F.col("ts").isNotNull())
+            .groupBy(F.window("ts", "5 minutes", "1 minute").alias("w"), "url").count()
+            .select(F.col("w.start").alias("window_start"), "url", F.col("count").alias("full")))
+    joined = got.join(full, ["window_start", "url"], "left")
+    assert joined.filter(F.col("full").isNull() | (F.col("cnt") > F.col("full"))).count() == 0
