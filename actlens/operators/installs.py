@@ -2,7 +2,7 @@
 
 An install log has one row per (report date, user, package).  A *basket* is
 the set of rows of one user on one report date.  Repeated rows are kept and
-count with their multiplicity everywhere, as in the original reports.
+count with their multiplicity everywhere.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Model fitting, scoring and reporting on top of ``pyspark.ml``.
 
-The estimators minimise the same objectives as the original SGD trainers
-(least squares and logistic loss without intercept or regularisation) but
-with Spark's own solvers, so coefficients differ from an SGD run while the
-fitted models reach the optimum.
+The estimators minimise least squares and logistic loss without intercept
+or regularisation with Spark's own solvers (L-BFGS or normal equations)
+rather than stochastic gradient descent with a fixed step, so the fitted
+models reach the optimum of those objectives.
 """
 
 from __future__ import annotations
