@@ -24,13 +24,14 @@ def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
 
 
 def partitions_for(df: DataFrame) -> int:
-    """A partition count that grows with the input: its own splits, at least the shuffle setting.
+    """A partition count that grows with the input: its own splits, at least the cores.
 
     File scans split inputs into pieces of ``spark.sql.files.maxPartitionBytes``,
-    so keeping at least that many partitions keeps each one bounded in size.
+    so keeping at least that many partitions keeps each one bounded in size;
+    the core count keeps small inputs spread over the whole cluster.
     """
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(df.rdd.getNumPartitions(), shuffle, 1)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(df.rdd.getNumPartitions(), cores, 1)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
