@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actlens.operators.relational import count_by, on_date, scalar, top_k
+from actlens.operators.relational import checked_broadcast, count_by, on_date, scalar, top_k
 
 
 def _complete(df: DataFrame, user: str, item: str) -> DataFrame:
@@ -109,9 +109,11 @@ def pair_counts(installs: DataFrame, double_count: bool = True, date_col: str =
     return pairs.groupBy("item1", "item2").agg(F.sum("c").cast("bigint").alias("cnt"))
 
 
-def restrict_to_items(installs: DataFrame, items: DataFrame, item: str = "package") -> DataFrame:
-    """Rows whose item is in ``items`` (a small, bounded table that is broadcast)."""
-    return installs.join(F.broadcast(items.select(item).distinct()), item, "left_semi")
+def restrict_to_items(installs: DataFrame, items: DataFrame, item: str = "package",
+                      known_bound: int | None = None) -> DataFrame:
+    """Rows whose item is in ``items``; a small item table is broadcast after a size check."""
+    lookup = checked_broadcast(items.select(item).distinct(), known_bound=known_bound)
+    return installs.join(lookup, item, "left_semi")
 
 
 def association_rules(installs: DataFrame, date: str, k: int = 100, min_support: float = 0.1,
@@ -128,11 +130,13 @@ def association_rules(installs: DataFrame, date: str, k: int = 100, min_support:
     rows = _complete(installs, user, item)
     baskets = scalar(rows, F.count_distinct(date_col, user))
     top = top_items(rows, date, k, date_col, item)  # at most k rows
-    restricted = restrict_to_items(rows, top, item)
+    restricted = restrict_to_items(rows, top, item, known_bound=k)
     pc = pair_counts(restricted, double_count, date_col, user, item)
     n = item_counts(restricted, item, name="n")  # at most k rows
-    n1 = F.broadcast(n.select(F.col(item).alias("item1"), F.col("n").alias("n1")))
-    n2 = F.broadcast(n.select(F.col(item).alias("item2"), F.col("n").alias("n2")))
+    n1 = checked_broadcast(n.select(F.col(item).alias("item1"), F.col("n").alias("n1")),
+                           known_bound=k)
+    n2 = checked_broadcast(n.select(F.col(item).alias("item2"), F.col("n").alias("n2")),
+                           known_bound=k)
     pc_d = F.col("cnt").cast("double")
     rules = (pc.join(n1, "item1").join(n2, "item2")
              .select("item1", "item2",

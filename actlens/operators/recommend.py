@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actlens.operators.relational import top_n_per_group
+from actlens.operators.relational import checked_broadcast, top_n_per_group
 
 METHODS = ("cooccurrence", "cosine", "euclidean")
 
@@ -175,13 +175,14 @@ def recommend_all(sim: DataFrame, prefs: DataFrame, owned: DataFrame | None = No
 
 def popularity_prefs(installs: DataFrame, top: DataFrame, date: str,
                      date_col: str = "report_date", user: str = "user_id",
-                     item: str = "package") -> DataFrame:
+                     item: str = "package", k: int | None = None) -> DataFrame:
     """The day's rows of top items; ``pref`` is the item's row count that day.
 
-    ``top`` holds at most k rows (``package``, ``cnt``) and is broadcast.
+    ``top`` holds the chosen items (``package``, ``cnt``); with at most k rows
+    it is broadcast, after a size check.
     """
     day = installs.filter((F.col(date_col) == F.lit(date).cast("date"))
                           & F.col(user).isNotNull() & F.col(item).isNotNull())
-    return (day.join(F.broadcast(top.select(item, "cnt")), item)
+    return (day.join(checked_broadcast(top.select(item, "cnt"), known_bound=k), item)
             .select(F.col(user).alias("user_id"), F.col(item).alias("item_id"),
                     F.col("cnt").cast("double").alias("pref")))

@@ -13,6 +13,22 @@ from actlens.session import ensure_checkpoint_dir
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      known_bound: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
+
+    ``known_bound`` is an upper bound on the row count that holds by
+    construction (a top-k list has at most k rows); when it is within the
+    limit no counting job is needed.  Above the limit the join falls back to
+    a shuffle join, and adaptive execution may still broadcast it if its real
+    size turns out small.
+    """
+    if known_bound is not None and known_bound <= max_rows:
+        return F.broadcast(df)
+    small = df.limit(int(max_rows) + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
 def on_date(df: DataFrame, date: str, col: str = "date") -> DataFrame:
     """Rows of one day; the filter reaches the Parquet scan."""
     return df.filter(F.col(col) == F.lit(date).cast("date"))

@@ -29,7 +29,7 @@ def popularity_prefs(spark: SparkSession, base_dir: str) -> DataFrame:
     installs = read_table(spark, base_dir, "install_log").filter(
         F.col("user_id").isNotNull() & F.col("package").isNotNull())
     top = inst.top_items(installs, REPORT_DATE, TOP_K)
-    return rec.popularity_prefs(installs, top, REPORT_DATE)
+    return rec.popularity_prefs(installs, top, REPORT_DATE, k=TOP_K)
 
 
 def install_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:

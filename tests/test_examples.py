@@ -266,3 +266,21 @@ def test_cluster_centres_table(spark):
     model = mdl.fit_kmeans(mdl.dense_vector(pts.withColumn("a", F.array("x", "y")), "a"), k=2, seed=3)
     centres = sorted(tuple(r["center"]) for r in mdl.cluster_centres(spark, model).collect())
     assert centres == [(0.0, 0.5), (10.0, 0.5)]
+
+
+def test_checked_broadcast_respects_the_bound(spark):
+    from actlens.operators.relational import checked_broadcast
+    small = spark.range(5).toDF("k")
+    big = spark.range(50).toDF("k")
+    left = spark.range(100).toDF("k")
+
+    def plan(df):
+        return df._jdf.queryExecution().sparkPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(left.join(checked_broadcast(small, max_rows=10), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan(left.join(checked_broadcast(big, max_rows=10), "k"))
+        assert "BroadcastHashJoin" in plan(left.join(checked_broadcast(big, max_rows=10, known_bound=5), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
