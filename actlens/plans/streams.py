@@ -67,15 +67,20 @@ def running_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return _running_top(spark, base_dir, "url", 50, "top-urls")
 
 
+def _newest_snapshot(spark: SparkSession, url: str, table: str) -> DataFrame:
+    """The rows the last batch appended to a ``(c1, c2, batch_id)`` JDBC table."""
+    rows = read_jdbc(spark, url, table, derby_props())
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    return (rows.filter(F.col("batch_id") == F.lit(newest))
+            .select(F.col("c1").cast("string").alias("c1"), F.col("c2").cast("bigint").alias("c2")))
+
+
 def running_top_ips_to_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten busiest IPs so far, appended to a JDBC table after every batch."""
     url = derby_url(spark, "topips-db")
     append = rs.jdbc_snapshot_appender(url, "TOP_IPS", rs.c1_c2("ip"), derby_props())
     _running_top(spark, base_dir, "ip", 10, "top-ips-jdbc", extra=append)
-    table = read_jdbc(spark, url, "TOP_IPS", derby_props())
-    newest = table.agg(F.max("batch_id")).first()[0]
-    return (table.filter(F.col("batch_id") == F.lit(newest))
-            .select(F.col("c1").cast("string").alias("c1"), F.col("c2").cast("bigint").alias("c2")))
+    return _newest_snapshot(spark, url, "TOP_IPS")
 
 
 def distinct_browsers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,10 +99,7 @@ def region_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     append = rs.jdbc_snapshot_appender(url, "REGION_HITS", rs.c1_c2("region"), derby_props())
     out, ck = fresh_path(spark, "regions"), fresh_path(spark, "regions-ck")
     rs.run_snapshots(counts, out, ck, lambda df: df, extra=append)
-    table = read_jdbc(spark, url, "REGION_HITS", derby_props())
-    newest = table.agg(F.max("batch_id")).first()[0]
-    return (table.filter(F.col("batch_id") == F.lit(newest))
-            .select(F.col("c1").cast("string").alias("c1"), F.col("c2").cast("bigint").alias("c2")))
+    return _newest_snapshot(spark, url, "REGION_HITS")
 
 
 def _window_jdbc_writer(url: str, table: str):
