@@ -50,6 +50,20 @@ def partitions_for(df: DataFrame) -> int:
     return max(df.rdd.getNumPartitions(), cores, 1)
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a batch input that has fewer partitions than cores over all cores.
+
+    A small table in one file arrives as one or two partitions, which would
+    leave CPU-heavy per-row work (regex parsing) to a task or two.  Inputs
+    with at least as many partitions as cores, as any large table has, and
+    streams are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with an optional 1-based rank.
 
