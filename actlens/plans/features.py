@@ -153,7 +153,11 @@ def _clean_vectors(spark, base_dir, width: int = 4) -> DataFrame:
 
 
 def logistic_score_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fixed-weight logistic scores of standardized 4-value vectors."""
+    """Fixed-weight logistic scores of standardized 4-value vectors.
+
+    Vectors of another width, with a NaN or with a NULL entry cannot be
+    standardized position by position and are left out.
+    """
     scored = fe.logistic_score_vectors(_clean_vectors(spark, base_dir), "features", VECTOR_WEIGHTS)
     return scored.select("vec_id", "prediction")
 
