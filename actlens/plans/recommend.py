@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from actlens.operators import installs as inst
 from actlens.operators import recommend as rec
 from actlens.operators.relational import preview
+from actlens.session import ensure_checkpoint_dir
 from actlens.sources.tables import read_table
 
 REPORT_DATE = "2026-03-22"
@@ -33,8 +34,14 @@ def popularity_prefs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def install_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each user's best 30 unowned top packages by co-occurrence similarity."""
-    prefs = popularity_prefs(spark, base_dir)
+    """Each user's best 30 unowned top packages by co-occurrence similarity.
+
+    The day's preferences feed the similarity, the scores and the owned-item
+    exclusion; they are checkpointed once so the day's rows and its top list
+    are not derived again for each use.
+    """
+    ensure_checkpoint_dir(spark)
+    prefs = popularity_prefs(spark, base_dir).checkpoint()
     sim = rec.cooccurrence_similarity(prefs)
     out = rec.recommend_top_n(sim, prefs, PER_USER)
     return out.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank"))
