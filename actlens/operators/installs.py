@@ -101,6 +101,13 @@ def pair_counts(installs: DataFrame, double_count: bool = True, date_col: str =
     work is half the squared number of distinct items per basket.
     """
     m = basket_multiplicities(installs, date_col, user, item)
+    return pairs_from_multiplicities(m, double_count, date_col, user, item)
+
+
+def pairs_from_multiplicities(m: DataFrame, double_count: bool = True,
+                              date_col: str = "report_date", user: str = "user_id",
+                              item: str = "package") -> DataFrame:
+    """Canonical pair counts from a (basket, item, m) table; see ``pair_counts``."""
     a = m.select(F.col(date_col), F.col(user), F.col(item).alias("item1"), F.col("m").alias("m1"))
     b = m.select(F.col(date_col), F.col(user), F.col(item).alias("item2"), F.col("m").alias("m2"))
     factor = 2 if double_count else 1
@@ -131,8 +138,10 @@ def association_rules(installs: DataFrame, date: str, k: int = 100, min_support:
     baskets = scalar(rows, F.count_distinct(date_col, user))
     top = top_items(rows, date, k, date_col, item)  # at most k rows
     restricted = restrict_to_items(rows, top, item, known_bound=k)
-    pc = pair_counts(restricted, double_count, date_col, user, item)
-    n = item_counts(restricted, item, name="n")  # at most k rows
+    # one aggregate of the restricted rows feeds both the pairs and the item totals
+    m = basket_multiplicities(restricted, date_col, user, item)
+    pc = pairs_from_multiplicities(m, double_count, date_col, user, item)
+    n = m.groupBy(item).agg(F.sum("m").alias("n"))  # at most k rows
     n1 = checked_broadcast(n.select(F.col(item).alias("item1"), F.col("n").alias("n1")),
                            known_bound=k)
     n2 = checked_broadcast(n.select(F.col(item).alias("item2"), F.col("n").alias("n2")),
