@@ -6,14 +6,25 @@ columns (counts, digests, verdicts); the operators return texts and ids.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlens.llm import language, lines, quality
+from actlens.llm import bpe, jaccard, language, lines, packing, quality
 from actlens.llm.stored import stored
 from actlens.sources.tables import read_table
 
 
+VOCABULARY = "byte_bpe_50k.json"
+
+
+def vocabulary(spark: SparkSession, folder: str | None = None) -> bpe.Vocabulary:
+    """The byte-level vocabulary in a folder of tokenizer files, by default ``$TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return bpe.read_vocabulary(spark, folder if "://" in folder else f"file://{folder}", VOCABULARY)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a document belongs to one of several folds, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -41,3 +52,23 @@ def line_deduplication(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its smallest document."""
+    return jaccard.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def sequence_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    packed = packing.pack_documents(read_table(spark, base_dir, "documents"), vocabulary(spark))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    vocab = vocabulary(spark)
+    encoded = bpe.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocab).drop("text")
+    return bpe.decode(encoded, vocab).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
