@@ -27,7 +27,7 @@ from actlens.llm import arrays
 
 LETTER, NUMBER, OTHER, SPACE, SPECIAL = range(5)
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-PIECES_AT_ONCE = 1 << 20
+PIECES_AT_ONCE = 1 << 19
 SLOT_BITS = 20
 
 
@@ -162,8 +162,8 @@ def merge_pairs(vocab: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> tupl
     """Encode pieces given by their bytes and bounds: all ids, and their bounds by piece."""
     symbols = vocab.byte_ids[data]
     n = len(symbols)
-    following = np.arange(1, n + 1)
-    previous = np.arange(-1, n - 1)
+    following = np.arange(1, n + 1, dtype=np.int32)
+    previous = np.arange(-1, n - 1, dtype=np.int32)
     following[bounds[1:] - 1] = n  # pieces don't merge with each other
     previous[bounds[:-1]] = -1
     symbols = np.append(symbols, np.int32(-1))
@@ -190,7 +190,7 @@ def merge_pairs(vocab: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> tupl
 
     pair_of = np.empty(len(vocab.pairs), np.int64)
     pair_of[vocab.ranks] = vocab.pairs
-    add(np.flatnonzero(following < n))
+    add(np.flatnonzero(following < n).astype(np.int32))
     while active:
         rank = heappop(active)
         lists = index.pop(rank)
@@ -234,7 +234,8 @@ def encode_texts(vocab: Vocabulary, texts: pa.Array) -> Iterator[tuple[int, int,
             up, down = arrays.powers(len(chunk.data))
             hashes = arrays.mix(np.add.reduceat(codes[chunk.data] * up[:len(chunk.data)], starts) * down[starts])
         distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        group.append((chunk, starts, special, distinct, first, inverse.astype(np.int32)))
+        special = special if (special >= 0).any() else None
+        group.append((chunk, starts.astype(np.int32), special, distinct, first, inverse.astype(np.int32)))
         size += len(first)
         if size > PIECES_AT_ONCE:
             yield from _encode_group(vocab, group)
@@ -264,10 +265,12 @@ def _encode_group(vocab: Vocabulary, group: list[tuple]) -> Iterator[tuple[int,
         piece = inverse[at:at + len(distinct)][place]
         at += len(distinct)
         begin, count = bounds[piece], np.diff(bounds)[piece]
-        count[special >= 0] = 1
+        if special is not None:
+            count[special >= 0] = 1
         out = ids[arrays.ragged(begin, count)].astype(np.uint32)
         total = np.append(0, np.cumsum(count))
-        out[total[:-1][special >= 0]] = special[special >= 0]
+        if special is not None:
+            out[total[:-1][special >= 0]] = special[special >= 0]
         yield chunk.first, chunk.last, out, total[np.searchsorted(starts, chunk.bounds)]
 
 

@@ -192,10 +192,11 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
 
 
 def survivors(facts: DataFrame) -> DataFrame:
-    """One document of each class that may have a partner: (doc_id, class)."""
+    """One document of each class that may have a partner: (doc_id, class, repeated)."""
     return (facts.filter("class <> 0").groupBy("class")
             .agg(F.min("doc_id").alias("doc_id"), F.sum("repeated").alias("repeated"), F.max("need").alias("need"))
-            .filter("coalesce(repeated, 0) >= need").select("doc_id", "class"))
+            .filter("coalesce(repeated, 0) >= need")
+            .select("doc_id", "class", F.coalesce("repeated", F.lit(0)).alias("repeated")))
 
 
 def _collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,13 +217,14 @@ def _leading(percent: int):
     """Each set's regions: its smallest hashes, one more than a linked set may lack."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for label, (_, sets) in zip([batch.column("class")], _sets(batch)):
+            for _, sets in _sets(batch):
                 sizes = np.array([len(s) for s in sets], np.int64)
                 counts = missing_at_most(sizes, percent) + 1
                 yield pa.RecordBatch.from_pydict({
                     "region": pa.array(np.concatenate([s[:c] for s, c in zip(sets, counts)]).view(np.int64)),
-                    "class": pa.array(np.repeat(label.to_numpy(), counts)),
-                    "size": pa.array(np.repeat(sizes, counts))})
+                    "class": pa.array(np.repeat(batch.column("class").to_numpy(), counts)),
+                    "size": pa.array(np.repeat(sizes, counts)),
+                    "repeated": pa.array(np.repeat(batch.column("repeated").to_numpy(), counts))})
     return run
 
 
@@ -257,18 +259,24 @@ def distinct_regions(members: DataFrame) -> DataFrame:
 def link_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Join the regions recursively: (class, group) of every class that links to another.
 
-    ``members`` has (region, class, size).  None if nothing links.
+    ``members`` has (region, class, size, repeated).  None if nothing links.
+    The members with the fewest shingles of their own are the first pivots:
+    they lie in the middle of their copies.
     """
     radius = 1 - percent / 100
     open_ = stored(members.join(distinct_regions(members), "region"), "regions")
     groups, first, pivots = None, None, 1
     while not open_.isEmpty():
-        chosen = top_n_per_group(open_, ["region"], [F.col("class")], pivots).select(
-            "region", F.col("class").alias("pivot"), F.col("size").alias("pivot_size"), "rank",
+        chosen = top_n_per_group(open_, ["region"], [F.desc(F.col("repeated") / F.col("size")), F.col("class")], pivots)
+        chosen = chosen.select(
+            "region", F.col("class").alias("pivot"), F.col("size").alias("pivot_size"), F.col("repeated").alias("pivot_repeated"),
             *([F.col("group").alias("pivot_group"), F.col("away").alias("pivot_away")] if groups is not None else []))
+        # two sets share at most the shingles that both have from others
+        most = F.least("repeated", "pivot_repeated")
         pairs = open_.join(chosen, "region").filter(
             (F.col("class") != F.col("pivot"))
-            & (F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent))
+            & (F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent)
+            & (most * 100 >= (F.col("size") + F.col("pivot_size") - most) * percent))
         if groups is not None:
             pairs = pairs.filter((F.col("group") != F.col("pivot_group"))
                                  & (F.coalesce(F.abs(F.col("away") - F.col("pivot_away")), F.lit(0.0)) <= radius + 1e-9))
@@ -283,7 +291,7 @@ def link_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             open_ = open_.join(chosen.select("region", F.col("pivot").alias("first")), "region").join(
                 first, ["class", "first"], "left")
         rest = (open_.join(chosen.select("region", F.col("pivot").alias("class")), ["region", "class"], "left_anti")
-                .select("region", "class", "size", "away")
+                .select("region", "class", "size", "repeated", "away")
                 .join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")))
         several = rest.groupBy("region").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
         open_ = stored(rest.join(several.select("region"), "region"), "regions")
@@ -302,12 +310,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.select("doc_id", "text")
     facts = screen(docs, percent, False, "near-duplicate-facts")
     documents = facts.filter(F.col("size").isNotNull())
-    maybe = checked_broadcast(survivors(facts), ID_LIMIT)
+    maybe = checked_broadcast(survivors(facts).select("doc_id", "class"), ID_LIMIT)
     sets = stored(docs.join(maybe, "doc_id").mapInArrow(_collect_sets, "doc_id long, class long, shingles binary")
                   .dropDuplicates(["class"]), "shingle-sets")
-    likely = survivors(screen(sets, percent, True, "near-duplicate-facts")).select("class")
+    likely = survivors(screen(sets, percent, True, "near-duplicate-facts")).select("class", "repeated")
     sets = stored(sets.join(likely, "class"), "shingle-sets")
-    groups = link_regions(sets.mapInArrow(_leading(percent), "region long, class long, size long"), sets, percent)
+    groups = link_regions(sets.mapInArrow(_leading(percent), "region long, class long, size long, repeated long"),
+                          sets, percent)
     labelled = documents.select("doc_id", "class", F.col("size").alias("n_shingles"))
     if groups is not None:
         labelled = labelled.join(groups, "class", "left")

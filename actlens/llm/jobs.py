@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlens.llm import bpe, jaccard, language, lines, packing, quality
+from actlens.llm import bpe, jaccard, language, lines, packing, quality, topk, toxicity, urls, warc
 from actlens.llm.stored import stored
+from actlens.session import fresh_path
 from actlens.sources.tables import read_table
 
 
@@ -72,3 +73,40 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return bpe.decode(encoded, vocab).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return topk.top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+TOXIC_FROM = 0.7
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's chance of being toxic; a third of them is held out of training."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, base_dir, "labels").filter(~in_fold(3, 1)))
+    return toxicity.score(docs, model).select(
+        "doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+URL_RULES = [(urls.ALLOW, "org/"), (urls.BLOCK, "example.org/es/"), (urls.BLOCK, "example.org/en/1"),
+             (urls.ALLOW, "com/fr/"), (urls.BLOCK, "com/de/")]
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by curated rules or else by rules mined from them."""
+    return urls.judge(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages as WARC records in the shared folder and list the captures read back.
+
+    Page ids rise with the time of capture, so they serve as its seconds.
+    """
+    path = fresh_path(spark, "archives")
+    pages = read_table(spark, base_dir, "pages")
+    warc.write_archives(pages.select("page_id", "url", F.col("html").alias("payload"), F.col("page_id").alias("captured")), path)
+    return warc.read_captures(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

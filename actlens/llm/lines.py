@@ -137,8 +137,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     rows = stored(docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
                   .mapInArrow(suspected, "doc_id long, key binary"), "suspected-lines")
-    first = (rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .filter("first < last").select("key", "first"))
+    # stored on its own, so that the join below can split a very common line
+    first = stored(rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .filter("first < last").select("key", "first"), "repeated-lines")
     return (rows.join(first, "key").filter(F.col("doc_id") > F.col("first"))
             .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
 
