@@ -106,22 +106,25 @@ def train(texts: list[str], toxic: np.ndarray, share: float, steps: int = 120, r
         words += len(found.features)
     features, starts, bounds = np.concatenate(features), np.concatenate(starts), np.array(bounds)
     common = np.bincount(np.concatenate(seen) & (1 << TABLE_BITS) - 1, minlength=1 << TABLE_BITS) >= MIN_DOCUMENTS
-    known, place = np.unique(np.append(0, np.flatnonzero(common)), return_inverse=True)[0], None
+    known = np.unique(np.append(0, np.flatnonzero(common)))
     place = np.zeros(1 << TABLE_BITS, np.int32)
     place[known] = np.arange(len(known))
-    features = place[features]  # 0 stands for all rare features
-    sentence = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(features))))
+    # each distinct word is weighed once per step
+    _, one, word = np.unique(features[:, 0].astype(np.int64) << TABLE_BITS | features[:, -1],
+                             return_index=True, return_inverse=True)
+    features = place[features[one]]  # 0 stands for all rare features
+    sentence = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, words)))
     weights, base = np.zeros(len(known)), -6.0
     m, v = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     importance = np.where(toxic == 1, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
     importance /= importance.sum()
     for step in range(1, steps + 1):
-        z = np.bincount(sentence, weights[features].sum(axis=1), len(starts)) + base
+        z = np.bincount(sentence, weights[features].sum(axis=1)[word], len(starts)) + base
         clean = np.append(0, np.cumsum(np.logaddexp(0, z)))
         clean = np.maximum(np.diff(clean[bounds]), 1e-9)
         slope = importance * np.where(toxic == 1, -1 / np.expm1(np.minimum(clean, 500)), 1.0)
         grad = np.repeat(slope, np.diff(bounds)) * np.exp(-np.logaddexp(0, -z))
-        each = grad[sentence]
+        each = np.bincount(word, grad[sentence], len(features))
         g = np.append(sum(np.bincount(features[:, i], each, len(known)) for i in range(features.shape[1])), grad.sum())
         g[:-1] += decay * weights / len(PREFIXES)
         g[0] = 0
