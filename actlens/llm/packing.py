@@ -92,7 +92,7 @@ def pack_documents(docs: DataFrame, vocab: bpe.Vocabulary, capacity: int = CAPAC
     shorter.  Returns one row per piece: doc_id, ``piece`` number, ``start``
     in the document, ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` and ``offset`` there.  Every task packs its own documents,
-    so at most one badly filled sequence per task remains; nothing is shuffled.
+    so only the last few sequences of a task may stay partly filled; nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocab)
 
