@@ -11,21 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CTRL_OR_SPACE = r"[\x00-\x20]"
+_CTRL_AND_SPACE = "".join(map(chr, range(33)))
 
 
 def jvm_trim(col: Column) -> Column:
     """Remove leading and trailing characters with code point <= 32."""
-    return F.regexp_replace(col, rf"^{_CTRL_OR_SPACE}+|{_CTRL_OR_SPACE}+$", "")
+    return F.btrim(col, F.lit(_CTRL_AND_SPACE))
 
 
 def jvm_split(col: Column, sep_regex: str) -> Column:
-    """Split on a regex, dropping trailing empty tokens.
+    """Split on a one-character regex or runs of it, dropping trailing empty tokens.
 
     A string made only of separators gives an empty array, and the empty
     string gives one empty token, as ``String.split`` does.
     """
-    stripped = F.regexp_replace(col, f"(?:{sep_regex})+$", "")
+    # tried only where a run of separators starts, so long runs cost linear time
+    sep = sep_regex.removesuffix("+")
+    stripped = F.regexp_replace(col, rf"(?<!{sep}){sep}++\z", "")
     return (F.when(col.isNull(), F.lit(None))
             .when((stripped == "") & (col != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, sep_regex, -1)))

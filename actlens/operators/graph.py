@@ -71,8 +71,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
              max_iter: int = 200, num_partitions: int | None = None) -> DataFrame:
     """Iterate ``r(v) = reset + (1 - reset) * sum over u->v of r(u) / outdeg(u)``.
 
-    Starts from ``reset`` and stops when no rank changes by more than ``tol``
-    (or after ``max_iter`` rounds).  Ranks are not normalised and vertices
+    Starts from ``reset`` and stops when no rank changes by more than ``tol``;
+    it is an error if that takes more than ``max_iter`` rounds.  Ranks are not normalised and vertices
     without out-edges pass nothing on.  Parallel edges count separately.
 
     Edges carry their weight ``1 / outdeg(src)`` and are written once as a
@@ -120,5 +120,5 @@ def _pagerank_rounds(weighted: DataFrame, ranks: DataFrame, reset: float, tol: f
         # a small job over the checkpointed round, which holds each rank's change
         delta = ranks.agg(F.max("delta")).first()[0]
         if delta is None or delta <= tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")

@@ -95,7 +95,7 @@ def _fit_tree(train: DataFrame):
 def install_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-class Gini decision tree on the day's packages; prints its rules."""
     return _fit_and_report(spark, install_examples(spark, base_dir, three_class=True), _fit_tree,
-                           echo=lambda m: mdl.tree_rules(spark, m).show(truncate=False))
+                           echo=lambda m: mdl.tree_rules(spark, m).show(1_000_000, truncate=False))
 
 
 def decision_tree_rules(spark: SparkSession, base_dir: str) -> DataFrame:
