@@ -9,7 +9,8 @@ metric.  Two documents link when their similarity is at least a threshold.
    part them.  The first regions therefore gather classes that share one of
    their leading shingles; linked sets always share such a region.
 3. In every region the pivots meet the other members.  What lies within the
-   radius joins the pivot's group.  A region with several groups goes on with
+   radius joins the pivot's group.  Bitmaps of the sets rule out most pairs
+   that are too far apart before their shingles are read.  A region with several groups goes on with
    more pivots; by the triangle inequality, a pivot only has to meet members
    whose distance to the region's first pivot differs from its own by at most
    the radius.  A region ends when its members form one group or all have
@@ -37,6 +38,8 @@ PERCENT = 80
 WHOLE_BELOW = 160
 SCREENED_SHARE = 4
 ID_LIMIT = 4_000_000
+# Words of 64 bits in the bitmap of a set.
+MARKS = [f"mark{i}" for i in range(8)]
 
 
 def shingle_sets(chunk: arrays.Chunk, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -213,18 +216,39 @@ def _collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     ["doc_id", "class", "shingles"])
 
 
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of words per set, in which every shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps in bits.
+    """
+    bits = 64 * len(MARKS)
+    place = np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(bits)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    flips = np.bincount(row * bits + place.astype(np.int64), minlength=len(sets) * bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(len(sets), len(MARKS))
+
+
 def _leading(percent: int):
-    """Each set's regions: its smallest hashes, one more than a linked set may lack."""
+    """Each set's regions: its smallest hashes, one more than a linked set may lack.
+
+    ``left`` bounds what the set shares with a partner whose first common shingle is the region's.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets in _sets(batch):
                 sizes = np.array([len(s) for s in sets], np.int64)
                 counts = missing_at_most(sizes, percent) + 1
+                repeated = np.repeat(batch.column("repeated").to_numpy(), counts)
+                place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                marks = np.repeat(bitmaps(sets), counts, axis=0)
+                # the flipped top bit keeps the order of the hashes in signed numbers
+                region = np.concatenate([s[:c] for s, c in zip(sets, counts)]) ^ np.uint64(1 << 63)
                 yield pa.RecordBatch.from_pydict({
-                    "region": pa.array(np.concatenate([s[:c] for s, c in zip(sets, counts)]).view(np.int64)),
+                    "region": pa.array(region.view(np.int64)),
                     "class": pa.array(np.repeat(batch.column("class").to_numpy(), counts)),
-                    "size": pa.array(np.repeat(sizes, counts)),
-                    "repeated": pa.array(np.repeat(batch.column("repeated").to_numpy(), counts))})
+                    "size": pa.array(np.repeat(sizes, counts)), "repeated": pa.array(repeated),
+                    "left": pa.array(np.minimum(repeated, np.repeat(sizes, counts) - place)),
+                    **{name: pa.array(np.ascontiguousarray(marks[:, i])) for i, name in enumerate(MARKS)}})
     return run
 
 
@@ -249,17 +273,30 @@ def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def distinct_regions(members: DataFrame) -> DataFrame:
-    """One region of each set of two or more members; others would only repeat its pairs."""
+    """The first region of each set of two or more members; others would only repeat its pairs."""
     each = members.groupBy("region").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("x"),
         F.bit_xor(F.xxhash64("class", F.lit(1))).alias("y"))
     return each.filter("n > 1").groupBy("n", "x", "y").agg(F.min("region").alias("region")).select("region")
 
 
+MEMBER = ["region", "class", "size", "repeated", "left", *MARKS]
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes, common shingles and bitmaps allow a member to link with a pivot."""
+    sizes = F.col("size") + F.col("pivot_size")
+    most = F.least("left", "pivot_left")
+    differ = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"pivot_{m}"))) for m in MARKS), F.lit(0))
+    return ((F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent)
+            & (most * 100 >= (sizes - most) * percent)
+            & (differ * (100 + percent) <= sizes * (100 - percent)))
+
+
 def link_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Join the regions recursively: (class, group) of every class that links to another.
 
-    ``members`` has (region, class, size, repeated).  None if nothing links.
+    ``members`` has the columns of ``MEMBER``.  None if nothing links.
     The members with the fewest shingles of their own are the first pivots:
     they lie in the middle of their copies.
     """
@@ -269,14 +306,9 @@ def link_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     while not open_.isEmpty():
         chosen = top_n_per_group(open_, ["region"], [F.desc(F.col("repeated") / F.col("size")), F.col("class")], pivots)
         chosen = chosen.select(
-            "region", F.col("class").alias("pivot"), F.col("size").alias("pivot_size"), F.col("repeated").alias("pivot_repeated"),
+            "region", F.col("class").alias("pivot"), *(F.col(c).alias(f"pivot_{c}") for c in ["size", "left", *MARKS]),
             *([F.col("group").alias("pivot_group"), F.col("away").alias("pivot_away")] if groups is not None else []))
-        # two sets share at most the shingles that both have from others
-        most = F.least("repeated", "pivot_repeated")
-        pairs = open_.join(chosen, "region").filter(
-            (F.col("class") != F.col("pivot"))
-            & (F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent)
-            & (most * 100 >= (F.col("size") + F.col("pivot_size") - most) * percent))
+        pairs = open_.join(chosen, "region").filter((F.col("class") != F.col("pivot")) & _may_link(percent))
         if groups is not None:
             pairs = pairs.filter((F.col("group") != F.col("pivot_group"))
                                  & (F.coalesce(F.abs(F.col("away") - F.col("pivot_away")), F.lit(0.0)) <= radius + 1e-9))
@@ -291,11 +323,11 @@ def link_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             open_ = open_.join(chosen.select("region", F.col("pivot").alias("first")), "region").join(
                 first, ["class", "first"], "left")
         rest = (open_.join(chosen.select("region", F.col("pivot").alias("class")), ["region", "class"], "left_anti")
-                .select("region", "class", "size", "repeated", "away")
+                .select(*MEMBER, "away")
                 .join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")))
         several = rest.groupBy("region").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
         open_ = stored(rest.join(several.select("region"), "region"), "regions")
-        pivots *= 16
+        pivots *= 64
     return groups
 
 
@@ -315,8 +347,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                   .dropDuplicates(["class"]), "shingle-sets")
     likely = survivors(screen(sets, percent, True, "near-duplicate-facts")).select("class", "repeated")
     sets = stored(sets.join(likely, "class"), "shingle-sets")
-    groups = link_regions(sets.mapInArrow(_leading(percent), "region long, class long, size long, repeated long"),
-                          sets, percent)
+    groups = link_regions(sets.mapInArrow(_leading(percent), ", ".join(f"`{c}` long" for c in MEMBER)), sets, percent)
     labelled = documents.select("doc_id", "class", F.col("size").alias("n_shingles"))
     if groups is not None:
         labelled = labelled.join(groups, "class", "left")
