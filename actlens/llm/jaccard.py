@@ -128,28 +128,58 @@ SENT = ("bucket long, hashes binary, owners binary, doc_id long, class long, siz
 FACTS = "doc_id long, class long, size long, need long, repeated long"
 
 
-def _confirm(bucket: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each class's repeated shingles in one bucket; pass the documents on."""
-    names = [x.split()[0] for x in FACTS.split(", ")]
-    hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+FOUND = FACTS + ", slice long, owners binary, counts binary"
+
+
+def _confirm(slices: int):
+    """Count each class's repeated shingles in one bucket; pass the documents on.
+
+    The counts leave in one row per slice of the classes, so that the rows
+    don't multiply with the buckets.
+    """
+    names = [x.split()[0] for x in FOUND.split(", ")]
+
+    def run(bucket: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for table in tables:
+            known = table.filter(table.column("class").is_valid())
+            if known.num_rows:
+                none = pa.nulls(known.num_rows, pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [*known.select(names[:5]).columns, pa.nulls(known.num_rows, pa.int64()), none, none], names)
+            for h, o in zip(table.column("hashes"), table.column("owners")):
+                if h.is_valid:
+                    hashes.append(np.frombuffer(h.as_buffer(), np.uint64))
+                    owners.append(np.frombuffer(o.as_buffer(), np.int64))
+        h, o = np.concatenate(hashes), np.concatenate(owners)
+        order = np.argsort(h)
+        h, o = h[order], o[order]
+        if len(h):
+            heads = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
+            repeated = (np.minimum.reduceat(o, heads) != np.maximum.reduceat(o, heads))
+            o = o[np.repeat(repeated, np.diff(np.append(heads, len(h))))]
+            owner, count = np.unique(o[o != 0], return_counts=True)
+            order = np.argsort(owner % slices, kind="stable")
+            owner, count = owner[order], count[order]
+            cuts = np.searchsorted(owner % slices, np.arange(slices + 1))
+            full = np.flatnonzero(np.diff(cuts))
+            bounds = np.append(cuts[full], len(owner))
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(full), pa.int64())] * 5
+                + [pa.array(full), arrays.packed(owner, bounds), arrays.packed(count, bounds)], names)
+    return run
+
+
+def _tally(part: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of one slice of the classes."""
+    owner, total = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for table in tables:
-        known = table.filter(table.column("class").is_valid())
-        if known.num_rows:
-            yield known.select(names)
-        for h, o in zip(table.column("hashes"), table.column("owners")):
-            if h.is_valid:
-                hashes.append(np.frombuffer(h.as_buffer(), np.uint64))
-                owners.append(np.frombuffer(o.as_buffer(), np.int64))
-    h, o = np.concatenate(hashes), np.concatenate(owners)
-    order = np.argsort(h)
-    h, o = h[order], o[order]
-    if len(h):
-        heads = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-        repeated = (np.minimum.reduceat(o, heads) != np.maximum.reduceat(o, heads))
-        o = o[np.repeat(repeated, np.diff(np.append(heads, len(h))))]
-        owner, count = np.unique(o[o != 0], return_counts=True)
-        none = pa.nulls(len(owner), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, pa.array(owner), none, none, pa.array(count)], names)
+        read = lambda name: [np.frombuffer(x.as_buffer(), np.int64) for x in table.column(name)]
+        owner, where = np.unique(np.concatenate([owner, *read("owners")]), return_inverse=True)
+        counts = np.concatenate([total, *read("counts")])
+        total = np.zeros(len(owner), np.int64)
+        np.add.at(total, where, counts)
+    yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(total)], ["class", "repeated"])
 
 
 def screen(rows: DataFrame, percent: int, whole: bool, name: str) -> DataFrame:
@@ -158,7 +188,8 @@ def screen(rows: DataFrame, percent: int, whole: bool, name: str) -> DataFrame:
     ``rows`` has (doc_id, text), or with ``whole`` (doc_id, class, shingles).
     A class can have a partner only if ``sum(repeated) >= max(need)``.
     """
-    buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, slices = 4 * partitions, -(-partitions // 4)
     # both partners must send the shingles by which the larger one is judged
     judged, sent = (np.inf, np.inf) if whole else (WHOLE_BELOW, WHOLE_BELOW * 100 / percent)
 
@@ -183,7 +214,11 @@ def screen(rows: DataFrame, percent: int, whole: bool, name: str) -> DataFrame:
                     held, known, size = {}, [], 0
         yield from _send(list(held), list(held.values()), buckets, known)
 
-    return stored(rows.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(_confirm, FACTS), name)
+    found = stored(rows.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(_confirm(slices), FOUND), name)
+    counted = (found.filter("slice is not null").select("slice", "owners", "counts")
+               .groupBy("slice").applyInArrow(_tally, "class long, repeated long"))
+    known = found.filter("slice is null").select("doc_id", "class", "size", "need", "repeated")
+    return known.unionByName(counted, allowMissingColumns=True)
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:

@@ -215,3 +215,15 @@ def test_fold_uses_the_checksum_of_the_id(spark):
 def test_long_text_is_one_chunk():
     found = list(arrays.chunks(pa.array(["a" * 10, None, "b" * 50, ""]), limit=20))
     assert [(c.first, c.last, len(c.data)) for c in found] == [(0, 2, 10), (2, 3, 50), (3, 4, 0)]
+
+
+def test_bitmaps_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    base = np.unique(rng.integers(0, 1 << 63, 300).astype(np.uint64))
+    sets = [np.unique(np.append(base[rng.random(len(base)) < keep], rng.integers(0, 1 << 63, 9).astype(np.uint64)))
+            for keep in (1, 0.95, 0.7, 0.1)] + [np.zeros(0, np.uint64)]
+    marks = jaccard.bitmaps(sets).view(np.uint64)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            flipped = sum(int(x).bit_count() for x in marks[i] ^ marks[j])
+            assert flipped <= len(np.setxor1d(a, b))
