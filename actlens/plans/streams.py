@@ -20,7 +20,7 @@ from actlens.plans.logs import (
 )
 from actlens.session import fresh_path
 from actlens.sinks.files import write_batch_counts
-from actlens.sinks.jdbc import batch_written, read_jdbc
+from actlens.sinks.jdbc import read_jdbc
 from actlens.sources.streams import file_lines, table_stream
 from actlens.sources.tables import read_table
 from actlens.streaming import running as rs
@@ -102,52 +102,37 @@ def region_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _newest_snapshot(spark, url, "REGION_HITS")
 
 
-def _window_jdbc_writer(url: str, table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_written(batch.sparkSession, url, table, batch_id, derby_props()):
-            return
-        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.jdbc(url, table, mode="append",
-                     properties={**derby_props(), "createTableColumnTypes": "url VARCHAR(32672)"}))
-    return write
-
-
-def sliding_url_counts(spark: SparkSession, base_dir: str,
-                       watermark: str = "1 day") -> DataFrame:
+def sliding_url_counts(spark: SparkSession, base_dir: str, url_type: str = "VARCHAR(32672)") -> DataFrame:
     """Hits per URL over five-minute windows of arrival time, sliding every three seconds.
 
-    Updated window counts of every batch are appended to a JDBC table with
-    the batch id; the result is the newest count of each (window, url).
-    The watermark bounds the state to windows that can still change.
+    Every batch stores its counts per (three-second slot, URL).  The sums over
+    all batches become windows, so no row is ever late, and go to a JDBC table
+    whose URL column has the type ``url_type``.
     """
-    counts = rs.windowed_counts(_fields_stream(spark, base_dir), "ingest_ts", "url",
-                                SLIDING_LENGTH, BATCH_INTERVAL, watermark)
-    url = derby_url(spark, "windows-db")
-    ck = fresh_path(spark, "windows-ck")
-    q = runner.start(counts, ck, "update", _window_jdbc_writer(url, "URL_WINDOWS"))
-    runner.drain(q)
-    props = {**derby_props(), "partitionColumn": "batch_id", "lowerBound": "0",
-             "upperBound": "64", "numPartitions": "8"}
-    table = read_jdbc(spark, url, "URL_WINDOWS", props)
-    newest = F.max_by(F.struct("window_end", "cnt"), "batch_id").alias("_v")
-    return (table.groupBy("window_start", "url").agg(newest)
-            .select("window_start", F.col("_v.window_end").alias("window_end"),
-                    F.col("url").cast("string").alias("url"),
-                    F.col("_v.cnt").cast("bigint").alias("cnt")))
+    out, ck = fresh_path(spark, "url-slots"), fresh_path(spark, "url-slots-ck")
+    windows = rs.slot_windows(rs.run_slot_counts(_fields_stream(spark, base_dir), "ingest_ts", "url", BATCH_INTERVAL,
+                                                 out, ck), "url", SLIDING_LENGTH, BATCH_INTERVAL)
+    url, readers = derby_url(spark, "windows-db"), 8
+    (windows.withColumn("part", F.pmod(F.xxhash64("window_start", "url"), F.lit(readers)))
+     .write.jdbc(url, "URL_WINDOWS", mode="overwrite",
+                 properties={**derby_props(), "createTableColumnTypes": f"url {url_type}"}))
+    table = read_jdbc(spark, url, "URL_WINDOWS", {**derby_props(), "partitionColumn": "part", "lowerBound": "0",
+                                                  "upperBound": str(readers), "numPartitions": str(readers)})
+    return table.select("window_start", "window_end", F.col("url").cast("string").alias("url"),
+                        F.col("cnt").cast("bigint").alias("cnt"))
 
 
 def sliding_url_counts_log_time(spark: SparkSession, base_dir: str,
-                                watermark: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
-    """Five-minute URL counts by log time; lines later than the watermark are dropped.
+                                max_delay: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
+    """Five-minute URL counts by log time, without lines that arrive more than ``max_delay`` after it.
 
-    Append mode emits a window once the watermark has passed its end, so the
-    result holds the closed windows and never changes them afterwards.
+    Each line's own delay decides, so the result does not depend on how the
+    log is cut into files or batches.
     """
-    parsed = log_ops.parse_access_log(_log_stream(spark, base_dir)).filter(F.col("ts").isNotNull())
-    counts = rs.windowed_counts(parsed, "ts", "url", SLIDING_LENGTH, slide, watermark)
-    out, ck = fresh_path(spark, "logtime"), fresh_path(spark, "logtime-ck")
-    rs.run_append(counts, out, ck)
-    return spark.read.parquet(out)
+    parsed = log_ops.parse_access_log(_log_stream(spark, base_dir), keep=("ingest_ts",))
+    in_time = parsed.filter(F.col("ingest_ts") <= F.col("ts") + F.expr(f"INTERVAL {max_delay}"))
+    out, ck = fresh_path(spark, "logtime-slots"), fresh_path(spark, "logtime-slots-ck")
+    return rs.slot_windows(rs.run_slot_counts(in_time, "ts", "url", slide, out, ck), "url", SLIDING_LENGTH, slide)
 
 
 def running_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:

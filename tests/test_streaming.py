@@ -76,16 +76,33 @@ def test_one_output_per_batch(spark, scratch):
     assert text.strip() == "x,3"
 
 
-def test_log_time_windows_never_exceed_the_full_count(spark):
-    base = tables("sf0.01")
-    got = streams.sliding_url_counts_log_time(spark, base)
-    rows = got.collect()
-    assert rows
-    assert all((r["window_end"] - r["window_start"]).total_seconds() == 300 for r in rows)
-    assert all(r["window_start"].second == 0 and r["cnt"] >= 1 for r in rows)
-    parsed = logs.parse_access_log(spark.read.parquet(os.path.join(base, "log_messages.parquet")))
-    full = (parsed.filter(F.col("ts").isNotNull())
-            .groupBy(F.window("ts", "5 minutes", "1 minute").alias("w"), "url").count()
-            .select(F.col("w.start").alias("window_start"), "url", F.col("count").alias("full")))
-    joined = got.join(full, ["window_start", "url"], "left")
-    assert joined.filter(F.col("full").isNull() | (F.col("cnt") > F.col("full"))).count() == 0
+def _in_files(spark, folder, files):
+    """The log table in ``files`` files, its rows dealt at random."""
+    log = _log(spark).withColumn("part", F.pmod(F.xxhash64("msg_offset"), F.lit(files)))
+    for i in range(files):
+        log.filter(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(f"{folder}/log_messages.parquet")
+    return folder
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _windows(rows, time_col, slide):
+    return (rows.groupBy(F.window(time_col, "5 minutes", slide).alias("w"), "url").agg(F.count("*").alias("cnt"))
+            .select("w.start", "w.end", "url", "cnt"))
+
+
+def test_arrival_windows_do_not_depend_on_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 2)
+    got = streams.sliding_url_counts(spark, _in_files(spark, scratch, 6))
+    assert _same(got, _windows(logs.log_fields(_log(spark), keep=("ingest_ts",)), "ingest_ts", "3 seconds"))
+
+
+def test_log_time_windows_drop_lines_by_their_own_delay(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 2)
+    got = streams.sliding_url_counts_log_time(spark, _in_files(spark, scratch, 6))
+    parsed = logs.parse_access_log(_log(spark), keep=("ingest_ts",)).filter("ts is not null")
+    in_time = parsed.filter("unix_micros(ingest_ts) - unix_micros(ts) <= 600000000")
+    assert 0 < in_time.count() < parsed.count()
+    assert _same(got, _windows(in_time, "ts", "1 minute"))
