@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actlens.functions.scalar import binary_label, linear_score, sigmoid, uniform_hash
-from actlens.operators.relational import on_date, with_global_position
+from actlens.operators.relational import on_date, partitions_for, with_global_position
 
 
 def item_index(installs: DataFrame, date: str | None = None, date_col: str = "report_date",
@@ -18,7 +18,7 @@ def item_index(installs: DataFrame, date: str | None = None, date_col: str = "re
     if date is not None:
         rows = on_date(rows, date, date_col)
     distinct = rows.select(item).distinct()
-    return (with_global_position(distinct, [F.col(item).asc()], "idx")
+    return (with_global_position(distinct, [F.col(item).asc()], "idx", partitions_for(rows))
             .select(item, F.col("idx").cast("int").alias("idx")))
 
 
@@ -129,12 +129,11 @@ def train_test_split(df: DataFrame, weights: Sequence[float] = (0.6, 0.4), seed:
 
     The side depends only on the key and the seed, never on partitioning or
     row order, so reruns agree and all rows of one key share a side.  Without
-    a key, Spark's ``randomSplit`` is the tool instead.
+    a key the whole row is the key: equal rows share a side.
     """
-    if key is None:
-        raise ValueError("train_test_split needs a key column; use randomSplit otherwise")
+    by = F.col(key).cast("string") if key else F.to_json(F.struct(*df.columns))
     share = float(weights[0]) / float(sum(weights))
-    u = uniform_hash(F.col(key).cast("string"), F.lit(int(seed)))
+    u = uniform_hash(by, F.lit(int(seed)))
     return df.withColumn(name, F.when(u < F.lit(share), F.lit("train")).otherwise(F.lit("test")))
 
 

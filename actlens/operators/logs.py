@@ -8,6 +8,8 @@ final quoted field::
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ ACCESS_LOG_PATTERN = (
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _FIELDS = ["ip", "ident", "auth", "time", "method", "url", "protocol", "status", "bytes",
            "host", "referrer", "user_agent", "tail"]
-_SEP = "\u0001"
+# Holds a quote, a space and a bracket; every field excludes one of them, so none contains it.
+_SEP = '" ]'
 
 
 def drop_empty_lines(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -57,18 +60,17 @@ def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...]
     """Typed fields of each line that matches the format; others are dropped.
 
     One regex pass rewrites a matching line into its fields joined by a
-    control character, then a split yields all thirteen fields at once.
+    separator, then a split yields all thirteen fields at once.
     ``ts`` is the log time in UTC, ``bytes`` is NULL for '-', ``browser`` is
     the agent up to its first space.
     """
     joined = F.regexp_replace(F.col(col), ACCESS_LOG_PATTERN,
                               _SEP.join(f"${i}" for i in range(1, len(_FIELDS) + 1)))
-    parts = F.split(joined, _SEP, -1)
+    parts = F.split(joined, re.escape(_SEP), -1)
     f = {name: F.col("_p")[i] for i, name in enumerate(_FIELDS)}
     agent = f["user_agent"]
     return (lines.filter(F.col(col).isNotNull() & F.col(col).rlike(ACCESS_LOG_PATTERN))
             .withColumn("_p", parts)
-            .filter(F.size("_p") == len(_FIELDS))
             .select(*keep,
                     f["ip"].alias("ip"),
                     F.try_to_timestamp(f["time"], F.lit(LOG_TIME_FORMAT)).alias("ts"),

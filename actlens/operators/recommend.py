@@ -152,9 +152,11 @@ def _owned(prefs: DataFrame, owned: DataFrame | None, user: str, item: str, pref
 
 
 def _rank_order(item: str):
-    # Near-equal floating sums depend on summation order; rank on a rounded
-    # score so ties are broken by item id whatever the order of addition.
-    return [F.round("score", 9).desc(), F.col(item).asc()]
+    # Near-equal floating sums depend on summation order.  Rounding the
+    # logarithm merges scores that differ by about one part in 10^9, whatever
+    # their size, so such ties are broken by item id.
+    sign = F.signum("score")
+    return [sign.desc(), (sign * F.round(F.ln(F.abs("score")), 9)).desc(), F.col(item).asc()]
 
 
 def recommend_top_n(sim: DataFrame, prefs: DataFrame, n: int = 30, owned: DataFrame | None = None,

@@ -44,7 +44,8 @@ def partitions_for(df: DataFrame) -> int:
 
     File scans split inputs into pieces of ``spark.sql.files.maxPartitionBytes``,
     so keeping at least that many partitions keeps each one bounded in size;
-    the core count keeps small inputs spread over the whole cluster.
+    the core count keeps small inputs spread over the whole cluster.  ``df``
+    should be a scan: counting the partitions of a join or an aggregate runs it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return max(df.rdd.getNumPartitions(), cores, 1)
@@ -102,16 +103,17 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
                          num_partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` without funnelling them through one task.
 
-    Rows are range-partitioned on the order, numbered inside each partition,
-    checkpointed, and shifted by the row count of all earlier partitions (a
+    Rows are range-partitioned on the order (the only shuffle), sorted and
+    numbered inside each partition, checkpointed, and shifted by the row count of all earlier partitions (a
     table with one row per partition).  Rows equal in every order column land in the same
     partition, so ties stay contiguous.
     """
     n = num_partitions or partitions_for(df)
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
+    # the id's upper bits are the partition, its lower 33 bits the row's number there
+    local = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+             .withColumn("_id", F.monotonically_increasing_id())
+             .select(*df.columns, F.shiftright("_id", 33).alias("_pid"),
+                     F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local")))
     # written once to the reliable checkpoint folder: the offsets and the rows
     # below read the same numbering, even if an executor is lost meanwhile
     ensure_checkpoint_dir(df.sparkSession)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actlens.operators import graph as g
+from actlens.operators.relational import partitions_for
 from actlens.sources.tables import read_table
 
 TOLERANCE = 0.001
@@ -72,7 +73,8 @@ WHERE src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept)
 
 def _ranks(spark, base_dir) -> tuple[DataFrame, DataFrame]:
     kept, edges = _profile_subgraph(spark, base_dir)
-    return kept, g.pagerank(kept, edges, tol=TOLERANCE, reset=RESET)
+    return kept, g.pagerank(kept, edges, tol=TOLERANCE, reset=RESET,
+                            num_partitions=partitions_for(_edges(spark, base_dir)))
 
 
 def follower_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:

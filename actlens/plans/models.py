@@ -125,6 +125,12 @@ def read_libsvm(spark: SparkSession, base_dir: str) -> DataFrame:
     return libsvm_from_lines(lines, "_group").select("file", "label", "size", "indices", "values")
 
 
+def split_examples_without_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The classification lines' examples, which have no id, split so that equal ones share a side."""
+    examples = read_libsvm(spark, base_dir).filter(F.col("file").startswith("classify/"))
+    return fe.train_test_split(examples.select("label", "indices", "values"), (0.6, 0.4), SPLIT_SEED)
+
+
 def _sparse_vectors(df: DataFrame) -> DataFrame:
     """ML vectors from (size, indices, values) by building a dense array first."""
     dense = F.transform(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from actlens.operators import installs as inst
 from actlens.operators import recommend as rec
 from actlens.operators.relational import preview
-from actlens.session import ensure_checkpoint_dir
+from actlens.session import ensure_checkpoint_dir, fresh_path
 from actlens.sources.tables import read_table
 
 REPORT_DATE = "2026-03-22"
@@ -87,12 +87,18 @@ def ratings_recommend_all(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings_item_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Up to 30 unrated items per user by co-occurrence similarity."""
-    prefs = _prefs(spark, base_dir)
-    owned = _ratings(spark, base_dir)
-    sim = rec.cooccurrence_similarity(prefs)
-    out = rec.recommend_top_n(sim, prefs, PER_USER, owned)
-    return out.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank"))
+    """Up to 30 unrated items per user by co-occurrence similarity, stored with the similarity matrix."""
+    return store_recommendations(_prefs(spark, base_dir), _ratings(spark, base_dir),
+                                 fresh_path(spark, "item-similarity"), fresh_path(spark, "item-recommendations"))
+
+
+def store_recommendations(prefs: DataFrame, owned: DataFrame, similarity_dir: str, out_dir: str) -> DataFrame:
+    """Write the similarity matrix and each user's best unowned items to new folders; returns the latter."""
+    spark = prefs.sparkSession
+    rec.cooccurrence_similarity(prefs).write.parquet(similarity_dir)
+    best = rec.recommend_top_n(spark.read.parquet(similarity_dir), prefs, PER_USER, owned)
+    best.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank")).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def preview_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,7 +178,7 @@ def _top_n_sql(candidates: str, n: int) -> str:
     return f"""
 SELECT user_id, item_id, score, rank FROM (
   SELECT *, (row_number() OVER (PARTITION BY user_id
-                                ORDER BY round(score, 9) DESC, item_id))::INTEGER AS rank
+                                ORDER BY sign(score) DESC, CASE WHEN score <> 0 THEN sign(score) * round(ln(abs(score)), 9) END DESC, item_id))::INTEGER AS rank
   FROM ({candidates}))
 WHERE rank <= {n}
 """

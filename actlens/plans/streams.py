@@ -20,7 +20,7 @@ from actlens.plans.logs import (
 )
 from actlens.session import fresh_path
 from actlens.sinks.files import write_batch_counts
-from actlens.sinks.jdbc import read_jdbc
+from actlens.sinks.jdbc import create_counts_table, read_jdbc
 from actlens.sources.streams import file_lines, table_stream
 from actlens.sources.tables import read_table
 from actlens.streaming import running as rs
@@ -78,6 +78,7 @@ def _newest_snapshot(spark: SparkSession, url: str, table: str) -> DataFrame:
 def running_top_ips_to_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten busiest IPs so far, appended to a JDBC table after every batch."""
     url = derby_url(spark, "topips-db")
+    create_counts_table(spark, url, "TOP_IPS", derby_props())
     append = rs.jdbc_snapshot_appender(url, "TOP_IPS", rs.c1_c2("ip"), derby_props())
     _running_top(spark, base_dir, "ip", 10, "top-ips-jdbc", extra=append)
     return _newest_snapshot(spark, url, "TOP_IPS")
@@ -96,6 +97,7 @@ def region_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     regions = log_ops.ip_region(_fields_stream(spark, base_dir), ranges)
     counts = rs.running_counts(regions, "region")
     url = derby_url(spark, "regions-db")
+    create_counts_table(spark, url, "REGION_HITS", derby_props())
     append = rs.jdbc_snapshot_appender(url, "REGION_HITS", rs.c1_c2("region"), derby_props())
     out, ck = fresh_path(spark, "regions"), fresh_path(spark, "regions-ck")
     rs.run_snapshots(counts, out, ck, lambda df: df, extra=append)

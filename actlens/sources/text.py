@@ -80,10 +80,10 @@ def read_labels(spark: SparkSession, path, on_error: str = "drop") -> DataFrame:
 # -- comma-separated tables with a declared schema ---------------------------
 
 def _read_csv(spark: SparkSession, path, schema: str, on_error: str) -> DataFrame:
-    mode = {"drop": "DROPMALFORMED", "fail": "FAILFAST"}.get(on_error)
-    if mode is None:
-        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    return spark.read.schema(schema).option("mode", mode).csv(path)
+    # parsed line by line, as the csv source checks only the columns a query selects
+    row = F.from_csv("value", f"{schema}, _bad STRING", {"columnNameOfCorruptRecord": "_bad"})
+    lines = read_lines(spark, path).filter(F.trim("value") != "")
+    return _keep(lines.select(row.alias("_r")).select("_r.*"), F.col("_bad").isNull(), on_error, "csv").drop("_bad")
 
 
 def read_ratings(spark: SparkSession, path, on_error: str = "drop") -> DataFrame:
