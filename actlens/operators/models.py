@@ -17,7 +17,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
 )
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +29,28 @@ def dense_vector(df: DataFrame, array_col: str, name: str = "features") -> DataF
     return df.withColumn(name, array_to_vector(F.col(array_col)))
 
 
-def multi_hot_vectors(df: DataFrame, items_col: str, vocabulary: Sequence[str],
-                      name: str = "features") -> DataFrame:
-    """Sparse 0/1 vectors from an array of item names; position = index in ``vocabulary``.
+def sparse_examples(df: DataFrame, size: int, path: str) -> DataFrame:
+    """``label`` and sparse ``features`` from zero-based ``indices`` and, where given, ``values``.
 
-    The vocabulary is model-sized (one entry per indexed item) and travels
-    with the fitted transformer, as any dictionary-encoded feature does.
+    The rows are written to ``path`` as LIBSVM lines and read by Spark's own
+    source, which makes sparse vectors without a dense row or a Python step.
     """
-    cv = CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol=items_col,
-                                              outputCol=name, binary=True)
-    return cv.transform(df)
+    values = F.col("values") if "values" in df.columns else F.transform("indices", lambda i: F.lit(1.0))
+    entries = F.zip_with("indices", values, lambda i, v: F.concat_ws(":", (i + 1).cast("string"), v.cast("string")))
+    df.select(F.concat_ws(" ", F.col("label").cast("string"), entries).alias("value")).write.text(path)
+    return df.sparkSession.read.format("libsvm").option("numFeatures", str(size)).load(path)
+
+
+def hashed_items(df: DataFrame, items_col: str, name: str = "features", size: int = 1 << 18) -> DataFrame:
+    """Sparse 0/1 vectors from an array of item names; positions are hashes, so no dictionary is kept."""
+    return HashingTF(inputCol=items_col, outputCol=name, binary=True, numFeatures=size).transform(df)
 
 
 def fit_logistic(train: DataFrame, max_iter: int = 100, features: str = "features",
-                 label: str = "label"):
-    """Binary logistic regression without intercept or regularisation."""
+                 label: str = "label", penalty: float = 0.0, intercept: bool = False):
+    """Binary logistic regression, by default without intercept or regularisation."""
     lr = LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter,
-                            regParam=0.0, fitIntercept=False, family="binomial")
+                            regParam=penalty, fitIntercept=intercept, family="binomial")
     return lr.fit(train)
 
 

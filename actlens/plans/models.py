@@ -6,10 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlens.functions.scalar import three_class_label
+from actlens.functions.scalar import binary_label, three_class_label
 from actlens.operators import clustering as cl
 from actlens.operators import features as fe
-from actlens.operators import installs as inst
 from actlens.operators import models as mdl
 from actlens.session import fresh_path
 from actlens.sources.tables import read_table
@@ -17,6 +16,8 @@ from actlens.sources.text import labeled_dense_from_lines, libsvm_from_lines
 
 REPORT_DATE = "2026-03-22"
 SPLIT_SEED = 11
+# Packages are many and examples few, so the weights are held small.
+LABEL_PENALTY = 0.05
 # Given centres of the point-assignment jobs, numbered 0, 1, 2.
 GIVEN_CENTRES = [(1000.0, 2000.0), (3000.0, 6000.0), (2000.0, 4000.0)]
 
@@ -24,35 +25,29 @@ GIVEN_CENTRES = [(1000.0, 2000.0), (3000.0, 6000.0), (2000.0, 4000.0)]
 # -- install features ------------------------------------------------------------
 
 def install_examples(spark: SparkSession, base_dir: str, three_class: bool = False) -> DataFrame:
-    """Per-user multi-hot vectors of the day's packages joined with that day's labels.
+    """Per-user multi-hot features of the day's packages joined with that day's labels.
 
-    The vocabulary (the day's distinct packages in binary order) sizes the
-    model and is passed to the vectoriser; user rows stay distributed.
+    The item index and the features stay distributed; rows hold the sorted
+    ``indices`` of a user's packages and the features' ``size``.
     """
     installs = read_table(spark, base_dir, "install_log")
     scores = read_table(spark, base_dir, "user_scores")
-    day = installs.filter((F.col("report_date") == F.lit(REPORT_DATE).cast("date"))
-                          & F.col("package").isNotNull())
-    # the dictionary is model-sized: the vectoriser holds it anyway
-    vocab = [r[0] for r in day.select("package").distinct().orderBy("package").collect()]
-    items = inst.items_per_user(installs, REPORT_DATE)
-    users = (installs.filter(F.col("report_date") == F.lit(REPORT_DATE).cast("date"))
-             .filter(F.col("user_id").isNotNull()).select("user_id").distinct())
-    items = users.join(items, "user_id", "left").select(
-        "user_id", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    vectors = mdl.multi_hot_vectors(items, "items", vocab)
+    features = fe.multi_hot(installs, fe.item_index(installs, REPORT_DATE), REPORT_DATE)
     if three_class:
         lab = (scores.filter((F.col("score_date") == F.lit(REPORT_DATE).cast("date"))
                              & F.col("score").isNotNull())
                .select("user_id", three_class_label(F.col("score")).alias("label")))
-        return vectors.join(lab, "user_id")
-    return fe.labeled_examples(vectors, scores, REPORT_DATE)
+        return features.join(lab, "user_id")
+    return fe.labeled_examples(features, scores, REPORT_DATE)
 
 
-def _split(ex: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Train rows (cached for the solver's passes) and test rows, split by user."""
-    marked = fe.train_test_split(ex, (0.6, 0.4), SPLIT_SEED, key="user_id")
-    return marked.filter("split = 'train'").persist(), marked.filter("split = 'test'")
+def _split(ex: DataFrame, key: str = "user_id") -> tuple[DataFrame, DataFrame]:
+    """Train rows (cached for the solver's passes) and test rows, split by ``key``, with sparse vectors."""
+    marked = fe.train_test_split(ex, (0.6, 0.4), SPLIT_SEED, key=key)
+    size = marked.agg(F.max("size")).first()[0] or 1
+    train, test = (mdl.sparse_examples(marked.filter(F.col("split") == side), size, fresh_path(ex.sparkSession, side))
+                   for side in ("train", "test"))
+    return train.persist(), test
 
 
 def _report(spark: SparkSession, train: DataFrame, test: DataFrame, model) -> DataFrame:
@@ -65,9 +60,9 @@ def _report(spark: SparkSession, train: DataFrame, test: DataFrame, model) -> Da
                                  "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE")
 
 
-def _fit_and_report(spark: SparkSession, examples: DataFrame, fit, echo=None) -> DataFrame:
-    """Split by user, fit on the train side, report sizes and test accuracy."""
-    train, test = _split(examples)
+def _fit_and_report(spark: SparkSession, examples: DataFrame, fit, echo=None, key: str = "user_id") -> DataFrame:
+    """Split by ``key``, fit on the train side, report sizes and test accuracy."""
+    train, test = _split(examples, key)
     model = fit(train)
     if echo is not None:
         echo(model)
@@ -106,6 +101,20 @@ def decision_tree_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.tree_rules(spark, model)
 
 
+def next_week_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted binary label of every user report after the report date, learnt from all scored ones up to it."""
+    reports = (read_table(spark, base_dir, "install_log").filter(F.col("user_id").isNotNull())
+               .groupBy("report_date", "user_id").agg(F.collect_set("package").alias("items")))
+    reports = mdl.hashed_items(reports, "items").drop("items")
+    labels = (read_table(spark, base_dir, "user_scores").filter(F.col("score").isNotNull())
+              .select("user_id", F.col("score_date").alias("report_date"), binary_label(F.col("score")).alias("label")))
+    known = F.col("report_date") <= F.lit(REPORT_DATE).cast("date")
+    train = reports.filter(known).join(labels, ["report_date", "user_id"]).persist()
+    model = mdl.fit_logistic(train, penalty=LABEL_PENALTY, intercept=True)
+    train.unpersist()
+    return model.transform(reports.filter(~known)).select("report_date", "user_id", "prediction")
+
+
 # -- LIBSVM lines ------------------------------------------------------------------
 
 def _svm_lines(spark, base_dir, prefix: str) -> DataFrame:
@@ -131,17 +140,6 @@ def split_examples_without_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return fe.train_test_split(examples.select("label", "indices", "values"), (0.6, 0.4), SPLIT_SEED)
 
 
-def _sparse_vectors(df: DataFrame) -> DataFrame:
-    """ML vectors from (size, indices, values) by building a dense array first."""
-    dense = F.transform(
-        F.sequence(F.lit(0), F.col("size") - 1),
-        lambda i: F.coalesce(
-            F.get(F.col("values"), F.array_position(F.col("indices"), i).cast("int") - 1),
-            F.lit(0.0)))
-    return df.withColumn("features", array_to_vector(
-        F.when(F.col("size") > 0, dense).otherwise(F.array().cast("array<double>"))))
-
-
 def libsvm_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression on the 'classify/' LIBSVM lines; test accuracy.
 
@@ -151,13 +149,7 @@ def libsvm_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _svm_lines(spark, base_dir, "classify/").withColumn(
         "_row", F.xxhash64("file", "value"))
     rows = libsvm_from_lines(lines, "file").filter(F.col("label").isin(0.0, 1.0))
-    ex = _sparse_vectors(rows)
-    marked = fe.train_test_split(ex, (0.6, 0.4), SPLIT_SEED, key="_row")
-    train, test = marked.filter("split = 'train'").persist(), marked.filter("split = 'test'")
-    model = mdl.fit_logistic(train, max_iter=100)
-    report = _report(spark, train, test, model)
-    train.unpersist()
-    return report
+    return _fit_and_report(spark, rows, lambda train: mdl.fit_logistic(train, max_iter=100), key="_row")
 
 
 def _regression_examples(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from actlens.functions.scalar import binary_label
 from actlens.operators import features as fe
-from actlens.operators import history
+from actlens.operators import history, models
 from actlens.operators.logs import parse_access_log
 from actlens.operators.relational import with_global_position
+from actlens.plans import models as jobs
 from actlens.plans import recommend, streams
 from actlens.sources import text
+from tests.conftest import tables
 
 
 def test_visits_part_after_more_than_thirty_minutes(spark):
@@ -72,3 +75,30 @@ def test_an_empty_log_gives_an_empty_jdbc_snapshot(spark, scratch):
     schema = "msg_offset long, msg_key string, value string, ingest_ts timestamp"
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/log_messages.parquet")
     assert streams.running_top_ips_to_jdbc(spark, scratch).collect() == []
+
+
+def test_sparse_examples_keep_labels_and_positions(spark, scratch):
+    df = spark.createDataFrame([(1.0, [0, 4]), (0.0, [])], "label double, indices array<int>")
+    rows = models.sparse_examples(df, 6, f"{scratch}/examples").orderBy("label").collect()
+    assert [(r["label"], r["features"].toArray().tolist()) for r in rows] == [
+        (0.0, [0.0] * 6), (1.0, [1.0, 0, 0, 0, 1.0, 0])]
+
+
+def test_next_week_labels_beat_the_majority(spark):
+    base = tables("sf0.1")
+    predicted = jobs.next_week_labels(spark, base).cache()
+    scores = spark.read.parquet(f"{base}/user_scores.parquet").filter("score is not null")
+    matched = predicted.join(scores.withColumnRenamed("score_date", "report_date"), ["user_id", "report_date"])
+    label = binary_label(F.col("score"))
+    n, right, ones = matched.agg(F.count("*"), F.avg((F.col("prediction") == label).cast("int")), F.avg(label)).first()
+    assert n > 1000 and right >= 0.72 and right > max(ones, 1 - ones), (n, right, ones)
+    assert predicted.filter("prediction is null").count() == 0
+
+
+def test_classifiers_use_every_example(spark):
+    base = tables("sf0.1")
+    n = jobs.install_examples(spark, base).count()
+    tree = jobs.install_decision_tree(spark, base).first()
+    linear = jobs.install_logistic_classifier(spark, base).first()
+    assert tree["train_rows"] + tree["test_rows"] == linear["train_rows"] + linear["test_rows"] == n
+    assert 0.5 < tree["train_rows"] / n < 0.7
