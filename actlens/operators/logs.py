@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actlens.functions.scalar import ipv4_to_long
@@ -56,6 +56,16 @@ def log_fields(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ())
                     F.col("_t")[BROWSER_TOKEN].alias("browser")))
 
 
+def is_access_log(col: str) -> Column:
+    """Whether a line has the access-log format."""
+    return F.coalesce(F.col(col).rlike(ACCESS_LOG_PATTERN), F.lit(False))
+
+
+def utc_date(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields of each line that matches the format; others are dropped.
 
@@ -69,7 +79,7 @@ def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...]
     parts = F.split(joined, re.escape(_SEP), -1)
     f = {name: F.col("_p")[i] for i, name in enumerate(_FIELDS)}
     agent = f["user_agent"]
-    return (lines.filter(F.col(col).isNotNull() & F.col(col).rlike(ACCESS_LOG_PATTERN))
+    return (lines.filter(is_access_log(col))
             .withColumn("_p", parts)
             .select(*keep,
                     f["ip"].alias("ip"),

@@ -15,6 +15,7 @@ from actlens.plans.logs import (
     IP_COUNTS_SQL,
     IP_REGION_LOOKUP_SQL,
     LOG_FIELDS_SQL,
+    PARSE_ACCESS_LOG_SQL,
     derby_props,
     derby_url,
 )
@@ -162,20 +163,50 @@ def word_counts_per_batch(spark: SparkSession, lines: DataFrame, out_dir: str, l
                           min_count: int = 2) -> DataFrame:
     """Count words per batch of ``time_col`` and write each batch's repeated words.
 
-    ``out_dir`` gets one folder per batch, named by its start time, holding
-    ``word,count`` lines; a batch without repeated words gets no folder.
+    ``out_dir``, a new folder for each run, gets one folder per batch, named
+    by its start time, holding ``word,count`` lines; a batch without repeated
+    words gets no folder.  The counts are kept in ``log_dir``: a run resumed
+    on the same ``log_dir`` and ``checkpoint`` writes earlier batches complete.
     """
-    words = rs.words(lines, keep=(time_col,))
-    counts = rs.windowed_counts(words, time_col, "word", BATCH_INTERVAL)
-    rs.run_to_changelog(counts, log_dir, checkpoint)
-    final = (runner.latest_by_key(spark, log_dir, ["window_start", "word"], ["cnt"])
-             .filter(F.col("cnt") >= min_count)
-             .withColumnRenamed("window_start", "batch_start"))
+    counts = rs.run_slot_counts(rs.words(lines, keep=(time_col,)), time_col, "word", BATCH_INTERVAL,
+                                log_dir, checkpoint)
+    path = fresh_path(spark, "repeated-words")
+    counts.filter(F.col("cnt") >= min_count).withColumnRenamed("slot", "batch_start").write.parquet(path)
+    final = spark.read.parquet(path)
     write_batch_counts(final.withColumn("batch_start", F.date_format(
         "batch_start", "yyyy-MM-dd'T'HH-mm-ss")), out_dir, "batch_start")
     return final.select("batch_start", "word", "cnt")
 
 
+def daily_traffic_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, visitors, bytes and errors per UTC day and host; redelivered messages count once."""
+    return traffic_report(_log_stream(spark, base_dir), fresh_path(spark, "requests"),
+                          fresh_path(spark, "unreadable"), fresh_path(spark, "traffic-ck"))
+
+
+def traffic_report(log: DataFrame, requests_dir: str, unreadable_dir: str, checkpoint: str) -> DataFrame:
+    """Store each message of a log stream once, parsed by UTC day or set aside, and sum up the days.
+
+    The checkpoint remembers every message's offset, so a copy is recognised
+    however late it comes and a run on the same folders resumes the last one.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        (log_ops.parse_access_log(batch, keep=("msg_offset",)).withColumn("day", log_ops.utc_date("ts"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{requests_dir}/batch_id={batch_id}"))
+        (batch.filter(~log_ops.is_access_log("value")).select("msg_offset", "value")
+         .write.mode("overwrite").parquet(f"{unreadable_dir}/batch_id={batch_id}"))
+        batch.unpersist()
+
+    messages = log_ops.drop_empty_lines(log).dropDuplicates(["msg_offset"])
+    runner.drain(runner.start(messages, checkpoint, "append", store))
+    columns = "ip string, status int, bytes bigint, host string, batch_id bigint, day date"
+    return (log.sparkSession.read.schema(columns).parquet(requests_dir).groupBy("day", "host")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("visitors"),
+                 F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes"),
+                 F.count_if(F.col("status") >= 400).alias("errors")))
+
+
 def log_message_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message values of the log stream without keys or empty lines."""
     lines = log_ops.drop_empty_lines(_log_stream(spark, base_dir)).select("value")
@@ -222,6 +253,11 @@ _FIELDS_TIMED = LOG_FIELDS_SQL.replace("SELECT msg_offset, string_split",
     "SELECT msg_offset, t[1] AS ip", "SELECT msg_offset, ingest_ts, t[1] AS ip")
 
 RUNNING_IP_COUNTS_SQL = IP_COUNTS_SQL
+DAILY_TRAFFIC_REPORT_SQL = f"""
+SELECT ts::DATE AS day, host, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS visitors,
+       sum(coalesce(bytes, 0))::BIGINT AS bytes, count(*) FILTER (status >= 400)::BIGINT AS errors
+FROM (SELECT DISTINCT * FROM ({PARSE_ACCESS_LOG_SQL})) GROUP BY ALL
+"""
 
 
 def _top_sql(key: str, k: int) -> str:

@@ -24,7 +24,8 @@ def write_batch_counts(df: DataFrame, path: str, batch_col: str,
                        word_col: str = "word", count_col: str = "cnt") -> None:
     """One ``word,count`` output folder per batch, named by the batch time.
 
-    A batch with no rows produces no folder.  Each batch is written by one
+    ``path`` must be new, so that no earlier run's lines are mixed in.  A
+    batch with no rows produces no folder.  Each batch is written by one
     task; the writer count is fixed (at least the cluster's cores) so that
     adaptive execution cannot fold a small shuffle into a single task that
     would then create every batch folder in turn.
@@ -32,5 +33,5 @@ def write_batch_counts(df: DataFrame, path: str, batch_col: str,
     writers = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
     (df.select(batch_col, word_col, count_col)
      .repartition(writers, batch_col)
-     .write.mode("append").partitionBy(batch_col)
+     .write.mode("errorifexists").partitionBy(batch_col)
      .option("header", "false").csv(path))

@@ -75,6 +75,11 @@ def test_one_output_per_batch(spark, scratch):
     text = "".join(open(f).read() for f in glob.glob(f"{scratch}/out/batch_start=2024-01-05T10-00-00/*.csv"))
     assert text.strip() == "x,3"
 
+    spark.createDataFrame([(t0, "y x y")], "received_at TIMESTAMP, value STRING").write.mode("append").parquet(src)
+    streams.word_counts_per_batch(spark, lines, f"{scratch}/resumed", f"{scratch}/log", f"{scratch}/ck")
+    text = "".join(open(f).read() for f in glob.glob(f"{scratch}/resumed/batch_start=2024-01-05T10-00-00/*.csv"))
+    assert sorted(text.split()) == ["x,4", "y,3"]
+
 
 def _in_files(spark, folder, files):
     """The log table in ``files`` files, its rows dealt at random."""
