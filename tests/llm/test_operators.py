@@ -133,6 +133,14 @@ def test_packing_fills_sequences_without_gaps(spark, mixed, vocab):
     assert {r["doc_id"] for r in rows} == set(range(len(mixed)))
 
 
+def test_packing_combines_pieces_of_different_partitions(spark, vocab):
+    texts = ["a" + " a" * (n - 2) for n in [40] * 30 + [24] * 30]  # with the end id, n tokens
+    docs = documents(spark, texts).repartitionByRange(2, "doc_id")
+    rows = packing.pack_documents(docs, vocab, capacity=64).collect()
+    assert sorted(r["length"] for r in rows) == [24] * 30 + [40] * 30
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == 60 and len({r["sequence_id"] for r in rows}) == 30
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(2)
     vectors = [v.tolist() for v in rng.normal(0, 0.3, (400, 9))] + [[0.5] * 9] * 30
