@@ -9,6 +9,7 @@ all its windows, weighted by their bytes.
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ FILTERS = 30
 CODE = 6
 WINDOWS_PER_LANGUAGE = 3000
 MAX_LANGUAGES = 200
+CLEAN_DOCUMENTS = 5000
+CLEAN_SHARE = 0.999
 PREDICTED = "lang_pred string, score double"
 
 
@@ -137,20 +140,48 @@ def _gradients(net: Network, data: np.ndarray, target: np.ndarray) -> list[np.nd
     return [embedding.astype(np.float32), filters, back.sum(0), hidden.T @ error, error.sum(0)]
 
 
+def strangers(texts: list[str], seed: int = 3) -> list[str]:
+    """Texts in no known language, one made from each given one.
+
+    In turn: its letters in random order, encoded bytes, letters of a random
+    script, and its letters a-z exchanged.  Texts with few letters a-z become encoded
+    bytes instead of the first and last, which would look like their own language.
+    """
+    rng, out = np.random.default_rng(seed), []
+    for i, text in enumerate(texts):
+        kind = i % 4
+        if kind in (0, 3) and 2 * sum("a" <= c <= "z" for c in text) < len(text):
+            kind = 1
+        if kind == 0:
+            out.append("".join(text[k] for k in rng.permutation(len(text))))
+        elif kind == 1:
+            out.append(b64encode(rng.bytes(WINDOW * 3 // 4)).decode())
+        elif kind == 2:
+            script = int(rng.integers(0x100, 0xD000))
+            out.append("".join(c if c == " " else chr(script + k) for c, k in zip(text, rng.integers(0, 64, len(text)).tolist())))
+        else:
+            other = rng.permutation(26) + 97
+            out.append(text.translate({97 + k: int(c) for k, c in enumerate(other)}))
+    return out
+
+
 def fit(labelled: DataFrame, windows_per_language: int = WINDOWS_PER_LANGUAGE,
-        max_languages: int = MAX_LANGUAGES) -> Network | None:
+        max_languages: int = MAX_LANGUAGES, with_strangers: bool = False) -> Network | None:
     """Train on one window each of a bounded sample of (doc_id, text, lang) rows.
 
     At most about ``windows_per_language`` texts of each of the
     ``max_languages`` most frequent languages reach the driver, as one piece
-    of up to a window cut anywhere in the text.
+    of up to a window cut anywhere in the text.  ``with_strangers`` also
+    teaches the network to call texts in no known language ``und``.
     """
     size = F.greatest(F.char_length("text") - F.lit(WINDOW // 2), F.lit(1))
     start = F.pmod(F.xxhash64("doc_id", F.lit(29)), size).cast("int") + 1
     rows = (class_sample(labelled.filter(F.length("text") > 0), "lang", "doc_id", windows_per_language, max_languages)
             .select("doc_id", "lang", F.substring("text", start, F.lit(WINDOW)).alias("piece"))
             .orderBy("doc_id").collect())
-    return train([r["piece"] for r in rows], [r["lang"] for r in rows])
+    texts, languages = [r["piece"] for r in rows], [r["lang"] for r in rows]
+    made = strangers(texts[::2]) if with_strangers else []
+    return train(texts + made, languages + [UNDETERMINED] * len(made))
 
 
 def classify(net: Network | None, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
@@ -192,3 +223,12 @@ def identify(docs: DataFrame, net: Network | None) -> DataFrame:
                                              "score": pa.array(np.concatenate(scores))})
 
     return docs.mapInArrow(run, arrays.extended(docs.schema, PREDICTED))
+
+
+def stranger_cutoff(clean: DataFrame, net: Network | None) -> float:
+    """The score from which ``und`` is to be believed, so that ``CLEAN_SHARE`` of the clean documents stay.
+
+    ``clean`` has texts in known languages that the network wasn't trained on.
+    """
+    doubt = F.when(F.col("lang_pred") == UNDETERMINED, F.col("score")).otherwise(0.0)
+    return identify(clean, net).agg(F.percentile_approx(doubt, CLEAN_SHARE, 100_000)).first()[0] or 0.0

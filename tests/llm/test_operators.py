@@ -1,5 +1,6 @@
 """The corpus operators against brute force on small rows built here (all texts are made up)."""
 
+import base64
 import os
 import random
 import zlib
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from actlens.llm import (arrays, bpe, components, jaccard, jobs, language, lines, packing, quality, topk, toxicity,
                          urls, warc)
 
@@ -167,6 +169,21 @@ def test_languages_are_learned_from_text(spark):
     assert [r["lang_pred"] for r in rows] == [lang for lang, _ in texts] + ["und"] * 3
 
 
+def test_documents_in_no_known_language_are_dropped(spark, scratch):
+    rng = random.Random(8)
+    alike = {"aa": "the of and in to is that", "bb": "der die und nicht ein ist zu"}
+    rows = [(i, " ".join(rng.choice(alike[lang].split()) for _ in range(60)), lang if i % 5 else None, "x", 0)
+            for i, lang in enumerate(["aa", "bb"] * 100)]
+    # made-up gibberish, encoded data and a language that no document is labelled with
+    odd = [" ".join("".join(rng.choice("bcdfgjkqvwxz") for _ in range(6)) for _ in range(40)),
+           base64.b64encode(rng.randbytes(300)).decode(), "все люди рождаются свободными и равными " * 6, "12 !"]
+    docs = spark.createDataFrame(rows + [(1000 + i, t, None, "x", 0) for i, t in enumerate(odd)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(r[0], 1) for r in rows], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.language_id(spark, docs, scratch).collect()}
+    assert found == {i: ["aa", "bb"][i % 2] for i in range(200)}
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     rng = random.Random(6)
     plain = [" ".join(rng.choice("sun tree river stone cloud".split()) for _ in range(6)) for _ in range(400)]
