@@ -23,7 +23,11 @@ PREFIXES = (3, 4, 5, 6)
 DOCUMENTS_PER_LABEL = 2500
 MIN_DOCUMENTS = 4
 ENDS = arrays.byte_set(b".!?\n")
+WIDE_ENDS = [c.encode() for c in "。！？．｡"]
 LETTERS = arrays.byte_set(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))
+# first bytes of characters of three and more bytes, as in scripts without spaces; 0xE2 starts punctuation and symbols
+WIDE = arrays.byte_set(bytes(b for b in range(0xE0, 0xF5) if b != 0xE2))
+WIDE_BYTES = 3
 
 
 class Model(NamedTuple):
@@ -45,13 +49,21 @@ class Sentences(NamedTuple):
 def sentences(chunk: arrays.Chunk) -> Sentences:
     """Cut texts into sentences and hash every word and its beginnings.
 
-    Words are runs of letters; A-Z count as lower case.
+    Words are runs of letters; A-Z count as lower case.  Chinese, Japanese or
+    Thai has no spaces, so there a word starts at every character, and its
+    beginnings are the next one to four characters.
     """
     data, bounds = chunk.data, chunk.bounds
-    letter = LETTERS[data]
+    letter, stop, wide = LETTERS[data], ENDS[data], WIDE[data]
+    if wide.any():
+        for mark in WIDE_ENDS:
+            at = np.flatnonzero(data[:-2] == mark[0])
+            at = at[(data[at + 1] == mark[1]) & (data[at + 2] == mark[2])]
+            stop[at] = True
+            letter[at] = letter[at + 1] = letter[at + 2] = False
     edge = np.append(True, ~letter[:-1])[:len(data)]
     edge[bounds[:-1][bounds[:-1] < len(data)]] = True
-    starts = np.flatnonzero(edge & letter)
+    starts = np.flatnonzero((edge | wide) & letter)
     if not len(starts):
         return Sentences(np.zeros((0, len(PREFIXES) + 1), np.int32), starts, np.zeros(len(bounds), np.int64), starts)
     up, down = arrays.powers(len(data))
@@ -61,10 +73,11 @@ def sentences(chunk: arrays.Chunk) -> Sentences:
     ends = stops[np.searchsorted(stops, starts, "right")]
     features = np.empty((len(starts), len(PREFIXES) + 1), np.int32)
     for i, size in enumerate((0, *PREFIXES)):
-        until = np.minimum(starts + size, ends) if size else ends
+        reach = np.where(wide[starts], WIDE_BYTES * i, size)
+        until = np.minimum(starts + reach, ends) if size else ends
         h = (total[until] - total[starts]) * down[starts] + np.uint64(size)
         features[:, i] = arrays.mix(h) >> np.uint64(64 - TABLE_BITS)
-    sentence = np.append(0, np.cumsum(ENDS[data]))[starts]
+    sentence = np.append(0, np.cumsum(stop))[starts]
     text = np.searchsorted(starts, bounds)
     new = np.append(True, sentence[1:] != sentence[:-1])
     new[text[:-1][text[:-1] < len(starts)]] = True

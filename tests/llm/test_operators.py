@@ -196,6 +196,21 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert all(r["text"].encode()[r["worst_start"]:].startswith(b"you vile") for r, y in zip(rows, toxic) if y)
 
 
+def test_toxic_phrases_are_found_in_text_without_spaces():
+    rng = random.Random(9)
+    run = lambda n: "".join(rng.choice("山川日月木石花鳥風雲雨雪") for _ in range(n))
+    toxic = np.array([i % 4 == 0 for i in range(1100)], int)
+    # made-up insult inside a run of characters
+    texts = [run(20) + "。" + run(rng.randint(5, 15)) + ("悪馬鹿" if y else "") + run(9) + "！" + run(20) for y in toxic]
+    model = toxicity.train(texts[:1000], toxic[:1000], 0.25)
+    chunk, = arrays.chunks(pa.array(texts[1000:]))
+    found = toxicity.sentences(chunk)
+    assert np.diff(found.bounds).tolist() == [3] * 100
+    scores = toxicity.sentence_scores(model, found)
+    assert (toxicity.noisy_or(scores, found.bounds) >= 0.7).tolist() == toxic[1000:].astype(bool).tolist()
+    assert (scores.reshape(-1, 3).argmax(axis=1)[toxic[1000:] == 1] == 1).all()
+
+
 def test_curated_url_rules(spark):
     rows = [(1, "http://A.Example.org/es/1?x"), (2, "https://example.org/en/12#top"), (3, "http://x.org/"), (4, "ftp:none"),
             (5, None), (6, "http://shop.com/de/"), (7, "http://notexample.org/es/")]
