@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actlens.llm import bpe, jaccard, language, lines, packing, quality, topk, toxicity, urls, warc
+from actlens.llm import bpe, jaccard, language, lines, packing, quality, simhash, topk, toxicity, urls, warc
 from actlens.llm.stored import stored
 from actlens.session import fresh_path
 from actlens.sources.tables import read_table
@@ -60,6 +60,12 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return jaccard.near_duplicates(read_table(spark, base_dir, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document linked to it by close fingerprints."""
+    found = simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def sequence_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     packed = packing.pack_documents(read_table(spark, base_dir, "documents"), vocabulary(spark))

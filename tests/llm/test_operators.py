@@ -9,11 +9,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from actlens.llm import (arrays, bpe, components, jaccard, jobs, language, lines, packing, quality, topk, toxicity,
-                         urls, warc)
+from actlens.llm import (arrays, bpe, components, jaccard, jobs, language, lines, packing, quality, simhash, topk,
+                         toxicity, urls, warc)
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), jobs.VOCABULARY)
 ODD = [None, "", " ", "\n\n", "one", "two words", "it's  we'll 're \t x\n", "<|endoftext|> a<|endoftext|>", "é ñ 漢字 １２ 🙂🙂",
@@ -267,3 +268,34 @@ def test_bitmaps_never_overstate_a_difference():
         for j, b in enumerate(sets):
             flipped = sum(int(x).bit_count() for x in marks[i] ^ marks[j])
             assert flipped <= len(np.setxor1d(a, b))
+
+
+def test_close_fingerprints_match_brute_force(spark, mixed):
+    texts = mixed + [None, "W" * 100 + " " + "v" * 33 + " t u", "A b", "a  B"]
+    prints = []
+    for text in texts:
+        w = words(lower(text or ""))
+        shingles = [" ".join(w[i:i + 3]) for i in range(len(w) - 2)] if len(w) >= 3 else [" ".join(w)] if w else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        prints.append(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    group = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(prints):
+            for j, b in enumerate(prints[:i]):
+                if (a ^ b).bit_count() <= 2:
+                    group[i] = group[j] = min(group[i], group[j])
+    found = {r["doc_id"]: (r["fingerprint"] % 2**64, r["component_id"]) for r in
+             simhash.near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: (p, group[i]) for i, p in enumerate(prints)}
+
+
+def test_fingerprints_meet_within_the_distance(spark):
+    prints = [0, 1, 0b11, 0b111, 0b11111, 1 << 40, 0b11 << 50, 0b1111 << 50, 0b1111111 << 50, -1, (1 << 63) - 1]
+    rows = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    linked = components.connected_components(simhash.close_pairs(rows))
+    found = {r["node"]: r["component"] for r in linked.collect()}
+    assert found == {p: 0 for p in prints[1:8]} | {(1 << 63) - 1: -1}
+
+
+def test_fingerprints_of_an_empty_table(spark):
+    assert simhash.near_duplicates(documents(spark, []).limit(0)).collect() == []
