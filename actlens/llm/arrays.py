@@ -123,6 +123,28 @@ def words(chunk: Chunk, codes: np.ndarray) -> Words:
     return Words(starts, hashes, np.searchsorted(starts, bounds))
 
 
+def joined_words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's words joined by single spaces.
+
+    Returns the new bytes, where each word starts and ends in them, and the
+    number of the first word of every text (with one more entry at the end).
+    """
+    solid = ~IS_SPACE[chunk.data]
+    edge = np.zeros(len(solid) + 1, bool)
+    edge[chunk.bounds] = True
+    starts = np.flatnonzero(solid & (edge[:-1] | np.append(True, ~solid[:-1])[:len(solid)]))
+    ends = np.flatnonzero(solid & (edge[1:] | np.append(~solid[1:], True)[:len(solid)])) + 1
+    firsts = np.searchsorted(starts, chunk.bounds)
+    glued = np.ones(len(starts), np.int64)
+    glued[firsts[:-1][np.diff(firsts) > 0]] = 0
+    solid[starts[glued > 0] - 1] = True
+    out = chunk.data[solid]
+    lengths = ends - starts
+    ends = np.cumsum(glued + lengths)
+    out[ends[glued > 0] - lengths[glued > 0] - 1] = 32
+    return out, ends - lengths, ends, firsts
+
+
 def count_within(mask: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many true entries lie between consecutive bounds."""
     total = np.zeros(len(mask) + 1, np.int64)

@@ -74,40 +74,14 @@ def xxh64(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int =
         return h ^ (h >> np.uint64(32))
 
 
-def _joined_words(chunk: arrays.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's lower-cased words joined by single spaces: bytes, word starts and ends, first word of each text."""
-    data, bounds = chunk.data, chunk.bounds
-    solid = ~arrays.IS_SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[bounds] = True
-    edge[1:] |= np.append(~solid[1:], True)
-    ends = np.flatnonzero(solid & edge[1:]) + 1
-    edge[:] = False
-    edge[bounds] = True
-    edge[1:-1] |= ~solid[:-1]
-    starts = np.flatnonzero(solid & edge[:-1])
-    firsts = np.searchsorted(starts, bounds)
-    glued = np.ones(len(starts), np.int64)
-    glued[firsts[:-1][np.diff(firsts) > 0]] = 0
-    keep = solid
-    keep[starts[glued > 0] - 1] = True
-    out = data[keep]
-    lengths = ends - starts
-    ends = np.cumsum(glued + lengths)
-    starts = ends - lengths
-    out[starts[glued > 0] - 1] = 32
-    upper = (out >= 65) & (out <= 90)
-    out[upper] += 32
-    return out, starts, ends, firsts
-
-
 def fingerprints(chunk: arrays.Chunk, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Each text's SimHash: a bit is set if more than half of its shingles' hashes have it set.
 
     Repeated shingles count each time.  A text with fewer words is one
     shingle; a text without words has the fingerprint zero.
     """
-    data, starts, ends, firsts = _joined_words(chunk)
+    data, starts, ends, firsts = arrays.joined_words(chunk)
+    data[(data >= 65) & (data <= 90)] += 32
     n_words = np.diff(firsts)
     counts = np.where(n_words > 0, np.maximum(n_words - size + 1, 1), 0)
     out = np.zeros(len(counts), np.uint64)
