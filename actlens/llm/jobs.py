@@ -7,6 +7,7 @@ columns (counts, digests, verdicts); the operators return texts and ids.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,11 +109,8 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archive all pages as WARC records in the shared folder and list the captures read back.
-
-    Page ids rise with the time of capture, so they serve as its seconds.
-    """
+    """Archive all pages as WARC records of this moment in the shared folder and list the captures read back."""
     path = fresh_path(spark, "archives")
     pages = read_table(spark, base_dir, "pages")
-    warc.write_archives(pages.select("page_id", "url", F.col("html").alias("payload"), F.col("page_id").alias("captured")), path)
+    warc.write_archives(pages.select("page_id", "url", F.col("html").alias("payload"), F.lit(int(time.time())).alias("captured")), path)
     return warc.read_captures(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from actlens.llm import arrays
 from actlens.llm.stored import stored
-from actlens.operators.relational import checked_broadcast, partitions_for
+from actlens.operators.relational import BROADCAST_ROW_LIMIT, partitions_for
 
 MIN_REPEATS = 4
 MIN_WORDS = 6
@@ -226,8 +226,10 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     pieces = stored(tiles.mapInArrow(_pieces, PIECE).distinct(), "repeat-pieces")
     runs = (stitched(pieces).groupBy("text_key")
             .agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("_runs")))
-    runs = stored(runs, "repeats")
-    joined = docs.withColumn("_key", key).join(checked_broadcast(runs.withColumnRenamed("text_key", "_key")), "_key", "left")
+    runs = stored(runs.withColumnRenamed("text_key", "_key"), "repeats")
+    if (runs.agg(F.sum(F.size("_runs"))).first()[0] or 0) <= BROADCAST_ROW_LIMIT:
+        runs = F.broadcast(runs)
+    joined = docs.withColumn("_key", key).join(runs, "_key", "left")
     others = [c for c in docs.columns if c.lower() not in ("runs", "collapsed")]
     filled = joined.select(*others, F.coalesce("_runs", F.array().cast(RUNS)).alias("runs"))
     return filled.mapInArrow(_collapse, arrays.extended(docs.schema, f"runs {RUNS}, collapsed string"))

@@ -49,28 +49,47 @@ def curated_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return fits
 
 
-def tokens(host: Column, path: Column) -> Column:
-    """A URL's tokens, one of each kind, so that their number stays small.
+def tokens(url: Column) -> Column:
+    """A URL's distinct tokens.
 
-    Host: top-level domain, the two and the three last labels.  Path: first
-    segment, last segment with its digits as one sign, depth.
+    Host: top-level domain, the two and the three last labels, every word.
+    Path: each segment with its digits as one sign, and the depth.  Query: each key.
     """
-    segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    shape = F.regexp_replace(F.element_at(segments, -1), r"[0-9]+", "0")
-    kinds = {
-        "tld": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2),
-        "site": F.substring_index(host, ".", -3), "section": F.get(segments, F.lit(0)),
-        "page": F.when(F.size(segments) > 1, shape), "depth": F.size(segments).cast("string")}
-    return F.filter(F.array(*[F.concat(F.lit(k + "="), v) for k, v in kinds.items()]), lambda t: t.isNotNull())
+    host, segments = host_of(url), F.filter(F.split(path_of(url), "/"), lambda s: s != "")
+    query = F.regexp_extract(_after_scheme(url), r"^[^?#]*\?([^#]*)", 1)
+    named = lambda kind: lambda v: F.concat(F.lit(f"{kind}="), v)
+    one = {"tld": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2),
+           "site": F.substring_index(host, ".", -3), "depth": F.size(segments).cast("string")}
+    each = {"word": F.split(host, "[^a-z0-9]+"), "path": F.transform(segments, lambda s: F.regexp_replace(s, r"[0-9]+", "0")),
+            "query": F.transform(F.split(query, "&"), lambda q: F.substring_index(q, "=", 1))}
+    return F.array_distinct(F.concat(
+        F.array(*(named(kind)(v) for kind, v in one.items())),
+        *(F.transform(F.filter(values, lambda v: v != ""), named(kind)) for kind, values in each.items())))
+
+
+def telling_tokens(judged: DataFrame, min_support: float) -> list[str]:
+    """The frequent tokens, one of those that always occur together.
+
+    Their number is at most the mean number of tokens a URL, over ``min_support``.
+    """
+    least = min_support * judged.count()
+    row = [F.pmod(F.xxhash64("tokens", F.lit(i)), F.lit(1 << 31)).alias(f"h{i}") for i in range(2)]
+    each = judged.select(F.explode("tokens").alias("token"), *row).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("h0").alias("h0"), F.sum("h1").alias("h1"))
+    chosen = each.filter(F.col("n") >= least).groupBy("n", "h0", "h1").agg(F.min("token").alias("token"))
+    return sorted(r["token"] for r in chosen.select("token").collect())
 
 
 def mine_rules(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that go with blocked URLs: (combination, confidence).
 
-    ``judged`` has (tokens, verdict).  A combination is pruned if it is a
-    rule without one of its tokens too.
+    ``judged`` has (tokens, verdict).  Combinations are held down by their
+    support and by leaving out tokens that only ever repeat another one, not
+    by parts of the URL.  A combination is pruned if it is a rule without one
+    of its tokens too.
     """
-    marked = judged.select(F.array_union("tokens", F.array(F.concat(F.lit("verdict="), "verdict"))).alias("items"))
+    telling = F.array(*map(F.lit, telling_tokens(judged, min_support))).cast("array<string>")
+    marked = judged.select(F.array_append(F.array_intersect("tokens", telling), F.concat(F.lit("verdict="), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(marked)
     found = (model.associationRules.filter(F.col("consequent") == F.array(F.lit(f"verdict={BLOCK}")))
              .select(F.array_sort("antecedent").alias("combination"), "confidence"))
@@ -102,9 +121,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_id",
     and a URL are judged alike.
     """
     parts = pages.select(F.col(key), F.col(url).alias("_url")).select(
-        key, host_of(F.col("_url")).alias("host"), path_of(F.col("_url")).alias("path"))
-    parts = parts.withColumn("_rule", curated_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "tokens", tokens(F.col("host"), F.col("path")))
+        key, host_of(F.col("_url")).alias("host"), path_of(F.col("_url")).alias("path"), tokens(F.col("_url")).alias("tokens"))
+    parts = parts.withColumn("_rule", curated_rule(F.col("host"), F.col("path"), rules))
     mined = mine_rules(parts.filter("_rule is not null").select("tokens", F.col("_rule.verdict").alias("verdict")))
     hits = matches(parts.filter("_rule is null"), mined, [key, "host", "path"]).select(
         F.col(key).alias("_key"), F.col("host").alias("_host"), F.col("path").alias("_path"), "mined")

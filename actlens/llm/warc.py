@@ -24,7 +24,10 @@ from actlens.llm.stored import stored
 from actlens.operators.relational import checked_broadcast
 
 RECORD_END = "\r\n\r\n"
-RECORDS_PER_FILE = 5000
+FILE_BYTES = 128 << 20
+SMALL_PAYLOAD = 16 << 10
+HEADER_BYTES = 4 << 10
+RANGE_CAPTURES = 100_000
 CAPTURES = ("url_key string, captured timestamp, page_id long, url string, payload_bytes long, payload_digest string, "
             "record_type string, refers_to long, offset long, length long, file string")
 
@@ -86,21 +89,33 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
-    """Write a record per page (page_id, url, payload, captured in seconds) to a new folder.
+    """Write a record per page (page_id, url, payload, captured) to a new folder.
 
-    Of equal payloads of at least ``min_revisit_bytes``, that of the largest
-    page_id is the response and the others revisit it.  A null payload is
-    empty; pages without an id aren't archived.
+    ``captured`` is in seconds since 1970, in the years 1 to 9999.  Of equal
+    payloads of at least ``min_revisit_bytes``, that of the largest page_id is
+    the response and the others revisit it.  A null payload is empty; pages
+    without an id aren't archived.  page_ids must differ.
+
+    Files are cut by bytes: pages are written by class of size, and the larger
+    they are, the fewer go to one file.  A file holds about ``FILE_BYTES`` at
+    most, or a single larger page.
     """
     pages = pages.filter("page_id is not null")
     found = pages.select("page_id", "payload").mapInArrow(_digests, "page_id long, digest string, size long")
-    last = (found.filter(F.col("size") >= min_revisit_bytes).groupBy("digest")
-            .agg(F.max("page_id").alias("last"), F.min("page_id").alias("first")).filter("first < last").select("digest", "last"))
+    found = stored(found.filter(F.col("size") >= min_revisit_bytes), "payload-digests")
+    # stored first, so that the join can split a payload that very many pages share
+    last = stored(found.groupBy("digest").agg(F.max("page_id").alias("last"), F.min("page_id").alias("first"))
+                  .filter("first < last").select("digest", "last"), "repeated-payloads")
     repeats = stored(found.join(last, "digest").filter("page_id < last").select("page_id", F.col("last").alias("refers_to"))
                      .distinct(), "revisits")
-    rows = pages.join(checked_broadcast(repeats), "page_id", "left").select("page_id", "url", "payload", "captured", "refers_to")
-    (rows.mapInArrow(_records, "value string").write.option("lineSep", RECORD_END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    size = F.octet_length(F.coalesce("payload", F.lit(""))) + 4 * F.length(F.coalesce("url", F.lit("")))
+    size_class = F.greatest(F.ceil(F.log2(F.greatest(size, F.lit(1)) / SMALL_PAYLOAD)), F.lit(0)).cast("int")
+    classes = sorted(r[0] for r in pages.select(size_class).distinct().collect()) or [0]  # 18 at most
+    for one in classes:
+        rows = pages.filter(size_class == one).join(checked_broadcast(repeats), "page_id", "left")
+        records = max(FILE_BYTES // ((SMALL_PAYLOAD << one) + HEADER_BYTES), 1)
+        (rows.select("page_id", "url", "payload", "captured", "refers_to").mapInArrow(_records, "value string")
+         .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records).text(f"{path}/size-{one}"))
 
 
 def parse(content: memoryview | bytes, file: str) -> list[tuple]:
@@ -190,9 +205,11 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """All captures of a folder of archives, ordered by URL key, time and page.
 
-    Every payload is checked against its digest.
+    Every payload is checked against its digest.  The ranges that are merged
+    grow in number with the captures, so each one's runs stay small.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
-    runs = stored(files.mapInArrow(_parse, CAPTURES), "capture-runs")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").option("recursiveFileLookup", True)
+             .schema("path string, modificationTime timestamp, length long, content binary").load(path))
+    runs = stored(files.select("path", "content").mapInArrow(_parse, CAPTURES), "capture-runs")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), runs.count() // RANGE_CAPTURES)
     return runs.repartitionByRange(parts, "url_key", "captured", "page_id").mapInArrow(_merge, CAPTURES)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -223,6 +224,40 @@ def test_curated_url_rules(spark):
     assert found[6][2:] == ("com/de/", "block") and found[7][2:] == ("org/", "allow")
 
 
+def test_rules_are_mined_from_all_parts_of_a_url(spark):
+    rng = random.Random(4)
+    pick = lambda *x: rng.choice(x)
+    # made-up rule: offers inside a shop, and any page with a tracking key
+    urls_ = [f"http://{pick('a', 'b')}.net/{pick('shop', 'blog')}/{pick('offer', 'item', 'news')}/{rng.randint(1, 99)}"
+             f"{pick('', '?page=2', '?id=4&track=9#x')}" for _ in range(900)]
+    bad = ["/shop/offer/" in u or "track=" in u for u in urls_]
+    rows = spark.createDataFrame(list(zip(urls_, ["block" if b else "allow" for b in bad])), "url string, verdict string")
+    mined = urls.mine_rules(rows.select(urls.tokens(F.col("url")).alias("tokens"), "verdict"))
+    combinations = [set(r["combination"]) for r in mined.collect()]
+    assert {"path=offer", "path=shop"} in combinations and {"query=id"} in combinations  # id and track go together
+
+    asked = rows.select("url", urls.tokens(F.col("url")).alias("tokens"))
+    found = {r["url"] for r in urls.matches(asked, mined, ["url"]).collect()}
+    assert found == {r["url"] for r in asked.collect() if any(c <= set(r["tokens"]) for c in combinations)}
+    assert found == {u for u, b in zip(urls_, bad) if b}
+
+
+def test_archives_are_cut_by_bytes_and_take_any_page_id(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 200_000)
+    rows = [(10**12 * i - 5, "http://a.net/", chr(97 + i % 26) * (10 if i % 3 else 70_000 + i), 4) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, payload string, captured long").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/cut")
+    files = [os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(f"{scratch}/cut") for f in names if f.startswith("part-")]
+    assert len(files) > 10 and max(files) < 200_000
+    assert [r["page_id"] for r in warc.read_captures(spark, f"{scratch}/cut").collect()] == [r[0] for r in rows]
+
+
+def test_archives_of_an_empty_table(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, payload string, captured long")
+    warc.write_archives(pages, f"{scratch}/none")
+    assert warc.read_captures(spark, f"{scratch}/none").collect() == []
+
+
 def test_archives_round_trip_in_order(spark, scratch):
     rows = [(i, f"http://h{i % 3}.net/{i % 5}", t, 1000 - i) for i, t in
             enumerate(["a", "b\r\n\r\nWARC/1.1\r\n", "a", None, "", "é" * 5000] * 5)]
