@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from actlens.operators.pairs import item_pairs
 from actlens.operators.relational import checked_broadcast, count_by, on_date, scalar, top_k
 
 
@@ -97,8 +98,7 @@ def pair_counts(installs: DataFrame, double_count: bool = True, date_col: str =
     Within a basket every ordered pair of rows with different items counts
     once, so a basket adds ``2 * m_a * m_b`` to the pair; ``double_count=False``
     gives the textbook ``m_a * m_b``.  Rows are pre-aggregated per
-    (basket, item) and only one triangle (item1 > item2) is joined, so the
-    work is half the squared number of distinct items per basket.
+    (basket, item), each pair is joined once, and heavy baskets are joined in blocks.
     """
     m = basket_multiplicities(installs, date_col, user, item)
     return pairs_from_multiplicities(m, double_count, date_col, user, item)
@@ -106,14 +106,14 @@ def pair_counts(installs: DataFrame, double_count: bool = True, date_col: str =
 
 def pairs_from_multiplicities(m: DataFrame, double_count: bool = True,
                               date_col: str = "report_date", user: str = "user_id",
-                              item: str = "package") -> DataFrame:
-    """Canonical pair counts from a (basket, item, m) table; see ``pair_counts``."""
-    a = m.select(F.col(date_col), F.col(user), F.col(item).alias("item1"), F.col("m").alias("m1"))
-    b = m.select(F.col(date_col), F.col(user), F.col(item).alias("item2"), F.col("m").alias("m2"))
+                              item: str = "package", largest: int | None = None) -> DataFrame:
+    """Canonical pair counts from a (basket, item, m) table; see ``pair_counts``.
+
+    ``largest`` is a known bound on a basket's items.
+    """
     factor = 2 if double_count else 1
-    pairs = (a.join(b, [date_col, user]).filter(F.col("item1") > F.col("item2"))
-             .select("item1", "item2", (F.col("m1") * F.col("m2") * factor).alias("c")))
-    return pairs.groupBy("item1", "item2").agg(F.sum("c").cast("bigint").alias("cnt"))
+    pairs = item_pairs(m, [date_col, user], item, ["m"], largest)
+    return pairs.groupBy("item1", "item2").agg(F.sum(F.col("m1") * F.col("m2") * factor).cast("bigint").alias("cnt"))
 
 
 def restrict_to_items(installs: DataFrame, items: DataFrame, item: str = "package",
@@ -140,7 +140,7 @@ def association_rules(installs: DataFrame, date: str, k: int = 100, min_support:
     restricted = restrict_to_items(rows, top, item, known_bound=k)
     # one aggregate of the restricted rows feeds both the pairs and the item totals
     m = basket_multiplicities(restricted, date_col, user, item)
-    pc = pairs_from_multiplicities(m, double_count, date_col, user, item)
+    pc = pairs_from_multiplicities(m, double_count, date_col, user, item, largest=k)
     n = m.groupBy(item).agg(F.sum("m").alias("n"))  # at most k rows
     n1 = checked_broadcast(n.select(F.col(item).alias("item1"), F.col("n").alias("n1")),
                            known_bound=k)

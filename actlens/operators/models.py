@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+TREE_RULES = "line_no INT, rule STRING"
+
+
 def dense_vector(df: DataFrame, array_col: str, name: str = "features") -> DataFrame:
     """An ``ARRAY<DOUBLE>`` column as an ML vector column."""
     return df.withColumn(name, array_to_vector(F.col(array_col)))
@@ -107,7 +110,7 @@ def cluster_centres(spark: SparkSession, model: KMeansModel) -> DataFrame:
 def tree_rules(spark: SparkSession, model) -> DataFrame:
     """The fitted tree's rules, one text line per row with its line number."""
     lines = model.toDebugString.splitlines()
-    return spark.createDataFrame(list(enumerate(lines)), "line_no INT, rule STRING")
+    return spark.createDataFrame(list(enumerate(lines)), TREE_RULES)
 
 
 def save_model(model, path: str, overwrite: bool = False) -> None:

@@ -10,15 +10,18 @@ computed from one pre-aggregated table with a row per (user, item):
 
 Every statistic over pairs of rows of a user (one for item i, one for j)
 then follows from products of these sums, so the self-join on user sees one
-row per distinct (user, item) and only the triangle ``i > j`` is joined; the
-mirror image is added by a union.
+row per distinct (user, item) and each pair once; the other order is added at
+the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from actlens.operators.pairs import item_pairs
 from actlens.operators.relational import checked_broadcast, top_n_per_group
 
 METHODS = ("cooccurrence", "cosine", "euclidean")
@@ -32,97 +35,75 @@ def user_item_sums(prefs: DataFrame, user: str = "user_id", item: str = "item_id
             .agg(F.count(F.lit(1)).alias("c"), F.sum(p).alias("s1"), F.sum(p * p).alias("s2")))
 
 
-def _triangle(sums: DataFrame, user: str, item: str) -> DataFrame:
-    a = sums.select(F.col(user), F.col(item).alias("item1"), F.col("c").alias("c1"),
-                    F.col("s1").alias("a1"), F.col("s2").alias("q1"))
-    b = sums.select(F.col(user), F.col(item).alias("item2"), F.col("c").alias("c2"),
-                    F.col("s1").alias("a2"), F.col("s2").alias("q2"))
-    return a.join(b, user).filter(F.col("item1") > F.col("item2"))
+def pair_sums(sums: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """Per pair of items that share users, greater item first, the sums over those users.
+
+    For one user with sums (c, s1, s2) on each side: ``n = c_i c_j`` row pairs,
+    ``dot = s1_i s1_j`` and ``sq_diff = c_j s2_i + c_i s2_j - 2 s1_i s1_j``.
+    Columns that are not used cost nothing.
+    """
+    c1, c2, a1, a2 = (F.col(x) for x in ("c1", "c2", "s11", "s12"))
+    return item_pairs(sums, [user], item, ["c", "s1", "s2"]).groupBy("item1", "item2").agg(
+        F.sum(c1 * c2).cast("bigint").alias("n"), F.sum(a1 * a2).alias("dot"),
+        F.greatest(F.sum(c2 * F.col("s21") + c1 * F.col("s22") - F.lit(2.0) * a1 * a2), F.lit(0.0)).alias("sq_diff"))
 
 
 def _mirror(tri: DataFrame, value_cols: list[str]) -> DataFrame:
-    swapped = tri.select(F.col("item2").alias("item1"), F.col("item1").alias("item2"), *value_cols)
-    return tri.select("item1", "item2", *value_cols).unionByName(swapped)
+    """Both orders of every pair, from one pass over the pairs."""
+    order = F.explode(F.array(F.struct("item1", "item2"), F.struct(F.col("item2").alias("item1"), F.col("item1").alias("item2"))))
+    return tri.select(order.alias("_pair"), *value_cols).select("_pair.item1", "_pair.item2", *value_cols)
 
 
 def pair_stats(prefs: DataFrame, user: str = "user_id", item: str = "item_id",
                pref: str = "pref") -> DataFrame:
-    """Per ordered item pair: row-pair count ``n``, ``dot`` and ``sq_diff``.
+    """Per ordered item pair: row-pair count ``n``, ``dot`` and ``sq_diff``."""
+    return _mirror(pair_sums(user_item_sums(prefs, user, item, pref), user, item), ["n", "dot", "sq_diff"])
 
-    For one user with sums (c, s1, s2) on each side:
-    ``n = c_i c_j``, ``dot = s1_i s1_j`` and
-    ``sq_diff = c_j s2_i + c_i s2_j - 2 s1_i s1_j``.
-    """
-    tri = _triangle(user_item_sums(prefs, user, item, pref), user, item)
-    per_user = tri.select(
-        "item1", "item2",
-        (F.col("c1") * F.col("c2")).alias("n"),
-        (F.col("a1") * F.col("a2")).alias("dot"),
-        (F.col("c2") * F.col("q1") + F.col("c1") * F.col("q2")
-         - F.lit(2.0) * F.col("a1") * F.col("a2")).alias("sq"))
-    agg = per_user.groupBy("item1", "item2").agg(
-        F.sum("n").cast("bigint").alias("n"), F.sum("dot").alias("dot"),
-        F.greatest(F.sum("sq"), F.lit(0.0)).alias("sq_diff"))
-    return _mirror(agg, ["n", "dot", "sq_diff"])
-
-
-def _norms(sums: DataFrame, item: str, expr, name: str) -> DataFrame:
-    return sums.groupBy(item).agg(F.sum(expr).alias(name))
-
-
-def _normalised(tri_sums: DataFrame, norms: DataFrame, item: str, num: str) -> DataFrame:
-    n1 = norms.select(F.col(item).alias("item1"), F.col("norm").alias("norm1"))
-    n2 = norms.select(F.col(item).alias("item2"), F.col("norm").alias("norm2"))
-    denom = F.sqrt(F.col("norm1") * F.col("norm2"))
-    sim = (tri_sums.join(n1, "item1").join(n2, "item2")
-           .select("item1", "item2",
-                   F.when(denom > 0, F.col(num) / denom).alias("similarity")))
-    return _mirror(sim, ["similarity"])
-
-
-def cooccurrence_similarity(prefs: DataFrame, user: str = "user_id", item: str = "item_id",
-                            pref: str = "pref") -> DataFrame:
-    """``co(i,j) / sqrt(norm(i) norm(j))`` with row counts; preference values are ignored.
-
-    ``co = sum_u c(u,i) c(u,j)`` and ``norm(i) = sum_u c(u,i)^2``, in doubles.
-    """
-    sums = user_item_sums(prefs, user, item, pref)
-    tri = (_triangle(sums, user, item)
-           .groupBy("item1", "item2")
-           .agg(F.sum(F.col("c1").cast("double") * F.col("c2")).alias("co")))
-    norms = _norms(sums, item, F.col("c").cast("double") * F.col("c"), "norm")
-    return _normalised(tri, norms, item, "co")
 
+def similarities(prefs: DataFrame, methods: Sequence[str] = METHODS, user: str = "user_id",
+                 item: str = "item_id", pref: str = "pref") -> DataFrame:
+    """Item similarities by several methods from one pass over the item pairs.
 
-def cosine_similarity(prefs: DataFrame, user: str = "user_id", item: str = "item_id",
-                      pref: str = "pref") -> DataFrame:
-    """``dot(i,j) / sqrt(norm(i) norm(j))``; each norm covers all users of its item.
+    Returns ``item1``, ``item2`` and a column for each method, for both orders:
 
-    ``norm(i) = sum_u (sum of u's prefs for i)^2``; a zero norm gives NULL.
+    * cooccurrence: ``n(i,j) / sqrt(norm(i) norm(j))`` with row counts, ``norm(i) = sum_u c(u,i)^2``;
+    * cosine: ``dot(i,j) / sqrt(norm(i) norm(j))``, ``norm(i) = sum_u s1(u,i)^2`` over all users of
+      the item; NULL if a norm is zero;
+    * euclidean: ``n / (1 + sqrt(sq_diff))`` over the shared users' row pairs; can exceed 1.
     """
     sums = user_item_sums(prefs, user, item, pref)
-    tri = (_triangle(sums, user, item)
-           .groupBy("item1", "item2")
-           .agg(F.sum(F.col("a1") * F.col("a2")).alias("dot")))
-    norms = _norms(sums, item, F.col("s1") * F.col("s1"), "norm")
-    return _normalised(tri, norms, item, "dot")
+    norms = {"cooccurrence": F.col("c").cast("double") * F.col("c"), "cosine": F.col("s1") * F.col("s1")}
+    norms = {m: e for m, e in norms.items() if m in methods}
+    found = pair_sums(sums, user, item)
+    if norms:
+        totals = sums.groupBy(item).agg(*(F.sum(e).alias(m) for m, e in norms.items()))
+        for side in (1, 2):
+            found = found.join(totals.select(F.col(item).alias(f"item{side}"), *(F.col(m).alias(f"{m}{side}") for m in norms)),
+                               f"item{side}")
+    ratio = lambda m, top: F.when(F.col(f"{m}1") * F.col(f"{m}2") > 0, F.col(top) / F.sqrt(F.col(f"{m}1") * F.col(f"{m}2")))
+    values = {"cooccurrence": lambda: ratio("cooccurrence", "n"), "cosine": lambda: ratio("cosine", "dot"),
+              "euclidean": lambda: F.col("n") / (F.lit(1.0) + F.sqrt("sq_diff"))}
+    return _mirror(found.select("item1", "item2", *(values[m]().alias(m) for m in methods)), list(methods))
+
+
+def _one_similarity(method: str):
+    def run(prefs: DataFrame, **cols) -> DataFrame:
+        return similarities(prefs, [method], **cols).withColumnRenamed(method, "similarity")
+    run.__doc__ = f"The {method} similarity of item pairs that share users; see ``similarities``."
+    return run
+
+
+cooccurrence_similarity, cosine_similarity, euclidean_similarity = map(_one_similarity, METHODS)
 
 
-def euclidean_similarity(prefs: DataFrame, user: str = "user_id", item: str = "item_id",
-                         pref: str = "pref") -> DataFrame:
-    """``n / (1 + sqrt(sq_diff))`` over the shared users' row pairs; can exceed 1."""
-    stats = pair_stats(prefs, user, item, pref)
-    return stats.select("item1", "item2",
-                        (F.col("n") / (F.lit(1.0) + F.sqrt("sq_diff"))).alias("similarity"))
+def method_named(name: str) -> str:
+    """The similarity method of that name; any unknown name means co-occurrence."""
+    return name if name in METHODS else METHODS[0]
 
 
 def item_similarity(prefs: DataFrame, method: str = "cooccurrence", **cols) -> DataFrame:
     """Similarity by name: 'cosine', 'euclidean', anything else is co-occurrence."""
-    if method == "cosine":
-        return cosine_similarity(prefs, **cols)
-    if method == "euclidean":
-        return euclidean_similarity(prefs, **cols)
-    return cooccurrence_similarity(prefs, **cols)
+    return similarities(prefs, [method_named(method)], **cols).toDF("item1", "item2", "similarity")
 
 
 def candidate_scores(sim: DataFrame, prefs: DataFrame, user: str = "user_id",

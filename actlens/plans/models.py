@@ -50,25 +50,23 @@ def _split(ex: DataFrame, key: str = "user_id") -> tuple[DataFrame, DataFrame]:
     return train.persist(), test
 
 
-def _report(spark: SparkSession, train: DataFrame, test: DataFrame, model) -> DataFrame:
-    """Train and test sizes and test accuracy, from one pass over each side."""
-    n_train = train.count()
-    stats = model.transform(test).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
-    return spark.createDataFrame([(n_train, stats["n"], stats["acc"])],
-                                 "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE")
-
-
 def _fit_and_report(spark: SparkSession, examples: DataFrame, fit, echo=None, key: str = "user_id") -> DataFrame:
-    """Split by ``key``, fit on the train side, report sizes and test accuracy."""
+    """Split by ``key``, fit on the train side, report both sizes and the test accuracy.
+
+    The accuracy is NULL if either side has no rows.
+    """
     train, test = _split(examples, key)
-    model = fit(train)
-    if echo is not None:
-        echo(model)
-    report = _report(spark, train, test, model)
+    n_train = train.count()
+    if n_train:
+        model = fit(train)
+        if echo is not None:
+            echo(model)
+        right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+        n_test, accuracy = model.transform(test).agg(F.count(F.lit(1)), right).first()
+    else:
+        n_test, accuracy = test.count(), None
     train.unpersist()
-    return report
+    return spark.createDataFrame([(n_train, n_test, accuracy)], "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE")
 
 
 def install_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,15 +92,20 @@ def install_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decision_tree_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fitted three-class tree's split rules, one line per row."""
+    """The fitted three-class tree's split rules, one line per row; none without examples."""
     train, _ = _split(install_examples(spark, base_dir, three_class=True))
+    if train.isEmpty():
+        return spark.createDataFrame([], mdl.TREE_RULES)
     model = _fit_tree(train)
     train.unpersist()
     return mdl.tree_rules(spark, model)
 
 
 def next_week_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted binary label of every user report after the report date, learnt from all scored ones up to it."""
+    """Predicted binary label of every user report after the report date, learnt from all scored ones up to it.
+
+    Without any scored report, every prediction is 0.
+    """
     reports = (read_table(spark, base_dir, "install_log").filter(F.col("user_id").isNotNull())
                .groupBy("report_date", "user_id").agg(F.collect_set("package").alias("items")))
     reports = mdl.hashed_items(reports, "items").drop("items")
@@ -110,6 +113,8 @@ def next_week_labels(spark: SparkSession, base_dir: str) -> DataFrame:
               .select("user_id", F.col("score_date").alias("report_date"), binary_label(F.col("score")).alias("label")))
     known = F.col("report_date") <= F.lit(REPORT_DATE).cast("date")
     train = reports.filter(known).join(labels, ["report_date", "user_id"]).persist()
+    if train.isEmpty():
+        return reports.filter(~known).select("report_date", "user_id", F.lit(0.0).alias("prediction"))
     model = mdl.fit_logistic(train, penalty=LABEL_PENALTY, intercept=True)
     train.unpersist()
     return model.transform(reports.filter(~known)).select("report_date", "user_id", "prediction")
@@ -143,13 +148,16 @@ def split_examples_without_id(spark: SparkSession, base_dir: str) -> DataFrame:
 def libsvm_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression on the 'classify/' LIBSVM lines; test accuracy.
 
-    Lines whose label is not 0 or 1 are not examples of a binary problem and
-    are left out before the split.
+    Lines whose label is not 0 or 1 are not examples of a binary problem; they
+    are left out before the split and counted as ``rejected_rows``.
     """
     lines = _svm_lines(spark, base_dir, "classify/").withColumn(
         "_row", F.xxhash64("file", "value"))
-    rows = libsvm_from_lines(lines, "file").filter(F.col("label").isin(0.0, 1.0))
-    return _fit_and_report(spark, rows, lambda train: mdl.fit_logistic(train, max_iter=100), key="_row")
+    rows = libsvm_from_lines(lines, "file")
+    binary = F.coalesce(F.col("label").isin(0.0, 1.0), F.lit(False))
+    rejected = rows.filter(~binary).count()
+    report = _fit_and_report(spark, rows.filter(binary), lambda train: mdl.fit_logistic(train, max_iter=100), key="_row")
+    return report.select("train_rows", "test_rows", F.lit(rejected).cast("bigint").alias("rejected_rows"), "accuracy")
 
 
 def _regression_examples(spark: SparkSession, base_dir: str) -> DataFrame:

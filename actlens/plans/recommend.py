@@ -61,13 +61,11 @@ def ratings_euclidean_similarity(spark: SparkSession, base_dir: str) -> DataFram
 
 def item_similarity_by_method(spark: SparkSession, base_dir: str) -> DataFrame:
     """Similarities for the names 'cosine', 'euclidean' and 'pearson' (an unknown name)."""
-    prefs = _prefs(spark, base_dir)
-    parts = [rec.item_similarity(prefs, m).select(F.lit(m).alias("method"), "*")
-             for m in ("cosine", "euclidean", "pearson")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = rec.similarities(_prefs(spark, base_dir))
+    named = [F.struct(F.lit(name).alias("method"), F.col(rec.method_named(name)).alias("similarity"))
+             for name in ("cosine", "euclidean", "pearson")]
+    return found.select("item1", "item2", F.explode(F.array(*named)).alias("_s")).select(
+        "_s.method", "item1", "item2", "_s.similarity")
 
 
 def ratings_pair_stats(spark: SparkSession, base_dir: str) -> DataFrame:

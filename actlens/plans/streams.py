@@ -105,7 +105,7 @@ def region_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _newest_snapshot(spark, url, "REGION_HITS")
 
 
-def sliding_url_counts(spark: SparkSession, base_dir: str, url_type: str = "VARCHAR(32672)") -> DataFrame:
+def sliding_url_counts(spark: SparkSession, base_dir: str, url_type: str = "CLOB") -> DataFrame:
     """Hits per URL over five-minute windows of arrival time, sliding every three seconds.
 
     Every batch stores its counts per (three-second slot, URL).  The sums over
