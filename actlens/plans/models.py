@@ -127,8 +127,8 @@ def _svm_lines(spark, base_dir, prefix: str) -> DataFrame:
 
 
 def read_labeled_dense(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Label and values of every non-empty LIBSVM line, indices ignored."""
-    return labeled_dense_from_lines(read_table(spark, base_dir, "svm_lines")).select(
+    """Label and values of every non-empty LIBSVM line, indices ignored; NULL for what is no number."""
+    return labeled_dense_from_lines(read_table(spark, base_dir, "svm_lines"), on_error="null").select(
         "file", "label", "features")
 
 
@@ -136,7 +136,7 @@ def read_libsvm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sparse rows of every non-empty LIBSVM line; sizes per file family."""
     lines = read_table(spark, base_dir, "svm_lines").withColumn(
         "_group", F.regexp_extract("file", r"^([^/]*/)", 1))
-    return libsvm_from_lines(lines, "_group").select("file", "label", "size", "indices", "values")
+    return libsvm_from_lines(lines, "_group", on_error="null").select("file", "label", "size", "indices", "values")
 
 
 def split_examples_without_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def libsvm_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines = _svm_lines(spark, base_dir, "classify/").withColumn(
         "_row", F.xxhash64("file", "value"))
-    rows = libsvm_from_lines(lines, "file")
+    rows = libsvm_from_lines(lines, "file", on_error="null")
     binary = F.coalesce(F.col("label").isin(0.0, 1.0), F.lit(False))
     rejected = rows.filter(~binary).count()
     report = _fit_and_report(spark, rows.filter(binary), lambda train: mdl.fit_logistic(train, max_iter=100), key="_row")

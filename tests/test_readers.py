@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from actlens.plans import models
+from actlens.sources import text
 from tests.conftest import tables
 
 
@@ -67,3 +70,44 @@ def test_tree_rules_describe_the_tree(spark):
     body = "\n".join(lines[1:])
     assert "Predict: " in body
     assert ("If (feature" in body) == ("Else (feature" in body)
+
+
+GOOD = ["1", "-1.5e3 1:2 7:.5", "  +3. 0001:4E-2   2147483647:1  ", "0 1:0"]
+# made-up bad lines: numbers, separators and indices that don't fit
+BAD = ["1.2.3", "e5", ".", "1 0:3", "1 2:3 2:4", "1 3:1 2:1", "1 2147483648:1", "1 2", "1 2:", "1 2:x", "1\t2:3", "NaN", "1,5",
+       "x 1:2", "1 1:2:3", "1 -1:2", "1 99999999999999999999:1", "1 1:2\n"]
+
+
+def test_example_lines_are_told_apart(spark):
+    lines = spark.createDataFrame([(v,) for v in [*GOOD, *BAD, "", "   ", None]], "value string")
+    found = [(r["value"], r["good"]) for r in text.check_examples(lines).collect()]
+    assert sorted(found) == sorted([(v, True) for v in GOOD] + [(v, False) for v in BAD])
+
+
+@pytest.mark.parametrize("read, good, bad, field", [
+    (text.dense_vectors_from_lines, "1 2.5 NaN", "1 2,5", "features"),
+    (text.labeled_dense_from_lines, "1 5:2 3:4", "1 5:2 3:four", "features"),
+    (text.libsvm_from_lines, "1 3:2 5:4", "1 5:2 3:4", "indices")])
+def test_bad_numbers_are_dropped_set_aside_or_fail(spark, read, good, bad, field):
+    lines = spark.createDataFrame([(good,), (bad,)], "value string")
+    assert [len(r[field]) for r in read(lines).collect()] == [len(good.split()) - (read != text.dense_vectors_from_lines)]
+    aside = {r["bad_line"]: r[field] for r in read(lines, on_error="set_aside").collect()}
+    assert set(aside) == {None, bad} and aside[bad] is None
+    assert read(lines, on_error="null").count() == 2
+    with pytest.raises(PySparkException, match="malformed"):
+        read(lines, on_error="fail").collect()
+
+
+def test_classifiers_report_without_examples(spark, monkeypatch):
+    monkeypatch.setattr(models, "REPORT_DATE", "1999-01-01")
+    base = tables("sf0.001")
+    for job in (models.install_logistic_classifier, models.install_naive_bayes, models.install_decision_tree):
+        assert tuple(job(spark, base).first()) == (0, 0, None)
+    assert models.decision_tree_rules(spark, base).count() == 0
+    assert [r[0] for r in models.next_week_labels(spark, base).select("prediction").distinct().collect()] == [0.0]
+
+
+def test_examples_of_other_labels_are_counted(spark):
+    out = models.libsvm_logistic_classifier(spark, tables("odd")).first()
+    examples = models.read_libsvm(spark, tables("odd")).filter(F.col("file").startswith("classify/")).count()
+    assert out["train_rows"] + out["test_rows"] + out["rejected_rows"] == examples
