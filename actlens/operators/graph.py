@@ -2,7 +2,7 @@
 
 There is no graph runtime: building the graph is a union and a join,
 subgraphs are semi joins, and PageRank is a loop of join and aggregate whose
-lineage is cut by a reliable checkpoint every round.
+lineage is cut by a reliable checkpoint every few steps.
 """
 
 from __future__ import annotations
@@ -12,9 +12,13 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actlens.operators.relational import partitions_for
 from actlens.session import ensure_checkpoint_dir, fresh_path
 
+# Steps of PageRank between two checkpoints.
+STEPS_PER_ROUND = 8
+# Targets of a vertex that one row holds, on average.
+TARGETS_PER_BLOCK = 10_000
+
 
 def property_graph_vertices(edges: DataFrame, vertices: DataFrame | None = None,
                             id_col: str = "id", attrs: str = "attrs",
@@ -68,57 +72,65 @@ def subgraph(vertices: DataFrame, edges: DataFrame, vertex_predicate: Column) ->
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
-             max_iter: int = 200, num_partitions: int | None = None) -> DataFrame:
-    """Iterate ``r(v) = reset + (1 - reset) * sum over u->v of r(u) / outdeg(u)``.
-
-    Starts from ``reset`` and stops when no rank changes by more than ``tol``;
-    it is an error if that takes more than ``max_iter`` rounds.  Ranks are not normalised and vertices
-    without out-edges pass nothing on.  Parallel edges count separately.
-
-    Edges carry their weight ``1 / outdeg(src)`` and are written once as a
-    table bucketed on ``src``, so each round's join moves only the ranks (one
-    row per vertex) to the edges.  Each round's ranks are written to the
-    reliable checkpoint folder, which cuts the lineage and survives the loss
-    of an executor.
+             max_iter: int = 200, steps_per_round: int = STEPS_PER_ROUND) -> DataFrame:
+    """Solve ``r(v) = reset + (1 - reset) * sum over u->v of r(u) / outdeg(u)`` by passing on changes.
+
+    Every vertex keeps its rank and how much of it its followers' targets have
+    not heard of yet.  Only vertices with more than ``tol / 2`` of such news
+    pass it on, so later steps touch few edges.  When none is left, no rank
+    would change by more than ``tol``, and each lies within ``tol / (2 * reset)``
+    (relative) of the solution.  Ranks are not normalised and vertices without out-edges
+    pass nothing on.  Parallel edges count separately.
+
+    A vertex's targets are written once, as a table bucketed on the vertex and
+    in blocks of bounded size, so a step shuffles only ranks and news.  Every
+    few steps the ranks go to the reliable checkpoint folder, which cuts the
+    lineage and survives the loss of an executor.  It is an error if more than
+    ``max_iter`` steps are needed.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or partitions_for(edges)
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    # Written once as a table bucketed on src: a bucketed scan keeps its
-    # partitioning (a checkpoint or, under adaptive execution, a cache would
-    # not), so each round moves the ranks to the edges and never the edges.
-    edge_table = f"actlens_pagerank_edges_{uuid.uuid4().hex}"
-    (edges.join(outdeg, "src")
-     .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
-     .write.bucketBy(n, "src").sortBy("src")
-     .option("path", fresh_path(spark, "pagerank-edges"))
-     .saveAsTable(edge_table))
-    weighted = spark.table(edge_table)
-    ranks = (vertices.select("id").distinct()
-             .select("id", F.lit(float(reset)).alias("rank"), F.lit(None).cast("double").alias("delta"))
-             .checkpoint())
+    targets = f"actlens_pagerank_targets_{uuid.uuid4().hex}"
+    (_target_blocks(vertices, edges, 1.0 - reset)
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").sortBy("src")
+     .option("path", fresh_path(spark, "pagerank-targets")).saveAsTable(targets))
+    start = F.lit(float(reset))
+    ranks = vertices.select("id").distinct().select("id", start.alias("rank"), start.alias("news"))
     try:
-        ranks = _pagerank_rounds(weighted, ranks, reset, tol, max_iter)
+        for _ in range(0, int(max_iter), steps_per_round):
+            ranks = _passed_on(ranks, targets, tol / 2, steps_per_round).checkpoint()
+            if ranks.filter(F.col("news") > tol / 2).isEmpty():
+                return ranks.select("id", "rank")
     finally:
         # the table's name only; its files stay in this run's scratch folder
-        spark.sql(f"DROP TABLE IF EXISTS {edge_table}")
-    return ranks.select("id", "rank")
-
-
-def _pagerank_rounds(weighted: DataFrame, ranks: DataFrame, reset: float, tol: float,
-                     max_iter: int) -> DataFrame:
-    damping = 1.0 - reset
-    for _ in range(int(max_iter)):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id"))
-                   .agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
-        fresh = F.lit(reset) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
-        step = (ranks.join(contrib, "id", "left")
-                .select("id", fresh.alias("rank"), F.abs(fresh - F.col("rank")).alias("delta")))
-        ranks = step.checkpoint()
-        # a small job over the checkpointed round, which holds each rank's change
-        delta = ranks.agg(F.max("delta")).first()[0]
-        if delta is None or delta <= tol:
-            return ranks
-    raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
+        spark.sql(f"DROP TABLE IF EXISTS {targets}")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
+
+
+def _target_blocks(vertices: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each vertex's targets with the share of its news that they get, in blocks; block 0 is always there."""
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
+    degrees = pairs.groupBy("src").agg(F.sum("_n").alias("_degree"), F.ceil(F.count(F.lit(1)) / TARGETS_PER_BLOCK).alias("_blocks"))
+    target = F.struct(F.col("dst").alias("id"), (F.col("_n") * damping / F.col("_degree")).alias("share"))
+    blocks = (pairs.join(degrees, "src").groupBy("src", F.pmod(F.xxhash64("dst"), F.col("_blocks")).alias("block"))
+              .agg(F.collect_list(target).alias("targets")))
+    first = vertices.select(F.col("id").alias("src"), F.lit(0).cast("bigint").alias("block")).distinct()
+    return first.join(blocks, ["src", "block"], "full").select("src", "block", F.coalesce("targets", F.array()).alias("targets"))
+
+
+def _passed_on(ranks: DataFrame, targets: str, least: float, steps: int) -> DataFrame:
+    """Some steps in which vertices with more than ``least`` news pass it on to their targets.
+
+    ``targets`` names the table of targets.  All steps are one statement, as
+    building them one by one would take longer than running them.
+    """
+    query = "{ranks}"
+    for _ in range(steps):
+        query = f"""(
+            SELECT id, sum(rank) AS rank, sum(news) AS news FROM (
+              SELECT inline(concat(
+                IF(block = 0, array(struct(id, rank, IF(news > {least!r}D, 0D, news) AS news)), array()),
+                IF(news > {least!r}D, transform(targets, t -> struct(t.id, t.share * news AS rank, t.share * news AS news)), array())))
+              FROM {query} JOIN {targets} ON id = src)
+            GROUP BY id)"""
+    return ranks.sparkSession.sql(f"SELECT * FROM {query}", ranks=ranks)
