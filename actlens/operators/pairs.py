@@ -19,17 +19,17 @@ ITEMS_PER_BLOCK = 1_000
 JOINS_PER_TASK = 50
 
 
-def heavy_baskets(rows: DataFrame, basket: Sequence[str], per_block: int = ITEMS_PER_BLOCK) -> tuple[DataFrame, int] | None:
-    """Baskets with more than ``per_block`` rows and their number of ``_blocks``, and how many pairs of blocks they make.
+def heavy_baskets(rows: DataFrame, basket: Sequence[str], per_block: int = ITEMS_PER_BLOCK) -> tuple[DataFrame, int, int] | None:
+    """Baskets with more than ``per_block`` rows and their number of ``_blocks``; how many blocks and pairs of blocks.
 
     None if there are none; marked for broadcast when they are few.
     """
     found = (rows.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / int(per_block)).alias("_blocks"))
              .filter("_blocks > 1"))
-    n, joins = found.agg(F.count(F.lit(1)), F.sum(F.col("_blocks") * F.col("_blocks"))).first()
+    n, all_blocks, joins = found.agg(F.count(F.lit(1)), F.sum("_blocks"), F.sum(F.col("_blocks") * F.col("_blocks"))).first()
     if not n:
         return None
-    return F.broadcast(found) if n <= BROADCAST_ROW_LIMIT else found, joins
+    return F.broadcast(found) if n <= BROADCAST_ROW_LIMIT else found, all_blocks, joins
 
 
 def item_pairs(rows: DataFrame, basket: Sequence[str], item: str, values: Sequence[str],
@@ -46,7 +46,7 @@ def item_pairs(rows: DataFrame, basket: Sequence[str], item: str, values: Sequen
     keys = list(basket)
     heavy = None if largest is not None and largest <= per_block else heavy_baskets(rows, basket, per_block)
     if heavy is not None:
-        heavy, joins = heavy
+        heavy, _, joins = heavy
         blocks = F.coalesce("_blocks", F.lit(1).cast("bigint"))
         own = lambda side: F.pmod(F.xxhash64(f"item{side}"), blocks)
         every = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
@@ -58,3 +58,21 @@ def item_pairs(rows: DataFrame, basket: Sequence[str], item: str, values: Sequen
         tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), joins // JOINS_PER_TASK)
         one, two = one.repartition(tasks, *keys), two.repartition(tasks, *keys)
     return one.join(two, keys).filter(F.col("item1") > F.col("item2")).drop("_first", "_second")
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, by: str, per_block: int) -> DataFrame:
+    """An inner join on ``key`` in which the left rows of a very frequent key are dealt into blocks.
+
+    ``by`` tells the left rows of a key apart.  The key's right rows are
+    repeated for each block, so no task pairs all rows of both sides.
+    """
+    heavy = heavy_baskets(left, [key], per_block)
+    if heavy is None:
+        return left.join(right, key)
+    heavy, all_blocks, _ = heavy
+    blocks = F.coalesce("_blocks", F.lit(1).cast("bigint"))
+    left = left.join(heavy, key, "left").select(*left.columns, F.pmod(F.xxhash64(by), blocks).alias("_block"))
+    right = right.join(heavy, key, "left").select(
+        *right.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("_block"))
+    tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), all_blocks)
+    return left.repartition(tasks, key, "_block").join(right.repartition(tasks, key, "_block"), [key, "_block"]).drop("_block")

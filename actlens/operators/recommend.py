@@ -18,13 +18,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from actlens.operators.pairs import item_pairs
+from actlens.operators.pairs import item_pairs, spread_join
 from actlens.operators.relational import checked_broadcast, top_n_per_group
+from actlens.session import ensure_checkpoint_dir
 
 METHODS = ("cooccurrence", "cosine", "euclidean")
+# Similar items that are tried first for each item.
+SIMILAR_ITEMS = 1_000
+# Users of an item that one join key holds at most, on average.
+USERS_PER_BLOCK = 100_000
+# Scores that differ by less (relative) may tie.
+NEAR = 1e-8
 
 
 def user_item_sums(prefs: DataFrame, user: str = "user_id", item: str = "item_id",
@@ -106,16 +113,20 @@ def item_similarity(prefs: DataFrame, method: str = "cooccurrence", **cols) -> D
     return similarities(prefs, [method_named(method)], **cols).toDF("item1", "item2", "similarity")
 
 
+def _user_sums(prefs: DataFrame, user: str, item: str, pref: str) -> DataFrame:
+    # the same per-(user, item) aggregate as the similarities, so its exchange is reused
+    return user_item_sums(prefs, user, item, pref).select(user, item, F.col("s1").alias("_p"))
+
+
 def candidate_scores(sim: DataFrame, prefs: DataFrame, user: str = "user_id",
-                     item: str = "item_id", pref: str = "pref") -> DataFrame:
+                     item: str = "item_id", pref: str = "pref", per_block: int = USERS_PER_BLOCK) -> DataFrame:
     """``score(u, j) = sum over u's rows (i, p) of p * sim(i, j)``, not normalised.
 
     The user's rows are summed per item first, so the join on item sees one
-    row per distinct (user, item).
+    row per distinct (user, item).  The users of a very popular item are dealt
+    into blocks that each meet its similar items on their own.
     """
-    # the same per-(user, item) aggregate as the similarities, so its exchange is reused
-    per_item = user_item_sums(prefs, user, item, pref).select(user, item, F.col("s1").alias("_p"))
-    joined = per_item.join(sim.withColumnRenamed("item1", item), item)
+    joined = spread_join(_user_sums(prefs, user, item, pref), sim.withColumnRenamed("item1", item), item, user, per_block)
     return (joined.groupBy(user, F.col("item2").alias(item))
             .agg(F.sum(F.col("_p") * F.col("similarity")).alias("score")))
 
@@ -148,6 +159,62 @@ def recommend_top_n(sim: DataFrame, prefs: DataFrame, n: int = 30, owned: DataFr
     return top_n_per_group(fresh, [user], _rank_order(item), n)
 
 
+def likely_scores(sim: DataFrame, prefs: DataFrame, n: int, owned: DataFrame, head: int, user: str = "user_id",
+                  item: str = "item_id", pref: str = "pref") -> DataFrame:
+    """The scores of every unowned item that may be among a user's ``n`` best, and few others.
+
+    1. Each item's similarities are ordered by value.  The ``head`` highest
+       give a lower bound of a user's scores, and the next one bounds what the
+       rest can add.
+    2. An item whose upper bound stays below the user's n-th lower bound is
+       out; if no item outside the heads can reach it, only the remaining ones
+       are scored in full.
+    3. Users for whom the heads don't settle that are scored in full.
+
+    Preferences and similarities must not be negative.  ``sim`` is read several
+    times, so it should be a stored table.
+    """
+    mine = _user_sums(prefs, user, item, pref)
+    ranked = top_n_per_group(sim, ["item1"], [F.col("similarity").desc(), F.col("item2").asc()], head + 1)
+    tails = ranked.filter(F.col("rank") > head).select(F.col("item1").alias(item), F.col("similarity").alias("_tail"))
+    heads = ranked.filter(F.col("rank") <= head).select(F.col("item1").alias(item), "item2", "similarity")
+    mine_with_tail = mine.join(tails, item, "left").withColumn("_tail", F.coalesce("_tail", F.lit(0.0)))
+    rest = mine_with_tail.groupBy(user).agg(F.sum(F.col("_p") * F.col("_tail")).alias("_rest"))
+    bounds = (mine_with_tail.join(heads, item).groupBy(user, F.col("item2").alias(item))
+              .agg(F.sum(F.col("_p") * F.col("similarity")).alias("_low"), F.sum(F.col("_p") * F.col("_tail")).alias("_seen")))
+    bounds = exclude_owned(bounds, owned, user, item).join(rest, user)
+    # sums in another order differ a little, and so near ties are kept
+    best_first = Window.partitionBy(user).orderBy(F.col("_low").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    enough = F.coalesce(F.nth_value("_low", n).over(best_first), F.lit(0.0)) * (1 - NEAR)
+    bounds = bounds.withColumn("_enough", enough).filter((F.col("_enough") > F.col("_rest")) | (F.col("_rest") == 0))
+    ensure_checkpoint_dir(sim.sparkSession)
+    bounds = (bounds.filter(F.col("_low") + F.col("_rest") - F.col("_seen") >= F.col("_enough"))
+              .select(user, item, "_low", "_rest").checkpoint())
+    known = bounds.filter("_rest = 0").select(user, item, F.col("_low").alias("score"))  # the heads were all
+    open_ = bounds.filter("_rest > 0").select(user, F.col(item).alias("item2"))
+    exact = (open_.join(mine, user).join(sim.withColumnRenamed("item1", item), [item, "item2"])
+             .groupBy(user, F.col("item2").alias(item)).agg(F.sum(F.col("_p") * F.col("similarity")).alias("score")))
+    others = prefs.join(bounds.select(user).distinct(), user, "left_anti")
+    full = exclude_owned(candidate_scores(sim, others, user, item, pref), owned, user, item)
+    return known.unionByName(exact).unionByName(full)
+
+
+def recommend_best(sim: DataFrame, prefs: DataFrame, n: int = 30, owned: DataFrame | None = None, head: int = SIMILAR_ITEMS,
+                   user: str = "user_id", item: str = "item_id", pref: str = "pref") -> DataFrame:
+    """The rows of ``recommend_top_n`` without scoring every item, where items have many similar ones.
+
+    ``sim`` is a stored table with similarities that aren't negative.  With
+    negative preferences, or if no item has more than ``head`` similar ones,
+    all scores are built.
+    """
+    long = sim.groupBy("item1").count().filter(F.col("count") > head)
+    if long.isEmpty() or not prefs.filter(F.col(pref) < 0).isEmpty():
+        return recommend_top_n(sim, prefs, n, owned, user, item, pref)
+    scores = likely_scores(sim, prefs, n, _owned(prefs, owned, user, item, pref), head, user, item, pref)
+    return top_n_per_group(scores, [user], _rank_order(item), n)
+
+
 def recommend_all(sim: DataFrame, prefs: DataFrame, owned: DataFrame | None = None,
                   user: str = "user_id", item: str = "item_id", pref: str = "pref") -> DataFrame:
     """All unowned candidates, globally sorted by user, ascending score, then item."""

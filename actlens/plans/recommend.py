@@ -94,7 +94,7 @@ def store_recommendations(prefs: DataFrame, owned: DataFrame, similarity_dir: st
     """Write the similarity matrix and each user's best unowned items to new folders; returns the latter."""
     spark = prefs.sparkSession
     rec.cooccurrence_similarity(prefs).write.parquet(similarity_dir)
-    best = rec.recommend_top_n(spark.read.parquet(similarity_dir), prefs, PER_USER, owned)
+    best = rec.recommend_best(spark.read.parquet(similarity_dir), prefs, PER_USER, owned)
     best.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank")).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
