@@ -312,7 +312,9 @@ def distinct_regions(members: DataFrame) -> DataFrame:
     each = members.groupBy("region").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("x"),
         F.bit_xor(F.xxhash64("class", F.lit(1))).alias("y"))
-    return each.filter("n > 1").groupBy("n", "x", "y").agg(F.min("region").alias("region")).select("region")
+    # stored, here and below, so that the join can split the members of a very large region
+    return stored(each.filter("n > 1").groupBy("n", "x", "y").agg(F.min("region").alias("region")).select("region"),
+                  "region-names")
 
 
 MEMBER = ["region", "class", "size", "repeated", "left", *MARKS]
@@ -343,6 +345,7 @@ def link_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         chosen = chosen.select(
             "region", F.col("class").alias("pivot"), *(F.col(c).alias(f"pivot_{c}") for c in ["size", "left", *MARKS]),
             *([F.col("group").alias("pivot_group"), F.col("away").alias("pivot_away")] if groups is not None else []))
+        chosen = stored(chosen, "pivots")
         pairs = open_.join(chosen, "region").filter((F.col("class") != F.col("pivot")) & _may_link(percent))
         if groups is not None:
             pairs = pairs.filter((F.col("group") != F.col("pivot_group"))
@@ -361,7 +364,7 @@ def link_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 .select(*MEMBER, "away")
                 .join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")))
         several = rest.groupBy("region").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
-        open_ = stored(rest.join(several.select("region"), "region"), "regions")
+        open_ = stored(rest.join(stored(several.select("region"), "region-names"), "region"), "regions")
         pivots *= 64
     return groups
 
@@ -388,7 +391,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         labelled = labelled.join(groups, "class", "left")
     else:
         labelled = labelled.withColumn("group", F.lit(None).cast("long"))
-    labelled = labelled.withColumn("group", F.coalesce("group", "class"))
-    smallest = labelled.filter("class <> 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    labelled = stored(labelled.withColumn("group", F.coalesce("group", "class")), "near-duplicate-groups")
+    smallest = stored(labelled.filter("class <> 0").groupBy("group").agg(
+        F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "near-duplicate-groups")
     return (labelled.join(smallest, "group", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -225,6 +225,14 @@ def identify(docs: DataFrame, net: Network | None) -> DataFrame:
     return docs.mapInArrow(run, arrays.extended(docs.schema, PREDICTED))
 
 
+def without_strangers(net: Network | None) -> Network | None:
+    """The same network when it has to choose a real language."""
+    if net is None or UNDETERMINED not in net.languages:
+        return net
+    real = [i for i, name in enumerate(net.languages) if name != UNDETERMINED]
+    return net._replace(languages=[net.languages[i] for i in real], output=net.output[:, real], offset=net.offset[real])
+
+
 def stranger_cutoff(clean: DataFrame, net: Network | None) -> float:
     """The score from which ``und`` is to be believed, so that ``CLEAN_SHARE`` of the clean documents stay.
 
