@@ -101,18 +101,19 @@ def pair_counts(installs: DataFrame, double_count: bool = True, date_col: str =
     (basket, item), each pair is joined once, and heavy baskets are joined in blocks.
     """
     m = basket_multiplicities(installs, date_col, user, item)
-    return pairs_from_multiplicities(m, double_count, date_col, user, item)
+    return pairs_from_multiplicities(m, double_count, date_col, user, item, counted=_complete(installs, user, item))
 
 
 def pairs_from_multiplicities(m: DataFrame, double_count: bool = True,
                               date_col: str = "report_date", user: str = "user_id",
-                              item: str = "package", largest: int | None = None) -> DataFrame:
+                              item: str = "package", largest: int | None = None,
+                              counted: DataFrame | None = None) -> DataFrame:
     """Canonical pair counts from a (basket, item, m) table; see ``pair_counts``.
 
-    ``largest`` is a known bound on a basket's items.
+    ``largest`` is a known bound on a basket's items, ``counted`` the rows that ``m`` sums up.
     """
     factor = 2 if double_count else 1
-    pairs = item_pairs(m, [date_col, user], item, ["m"], largest)
+    pairs = item_pairs(m, [date_col, user], item, ["m"], largest, counted)
     return pairs.groupBy("item1", "item2").agg(F.sum(F.col("m1") * F.col("m2") * factor).cast("bigint").alias("cnt"))
 
 

@@ -33,18 +33,22 @@ def heavy_baskets(rows: DataFrame, basket: Sequence[str], per_block: int = ITEMS
 
 
 def item_pairs(rows: DataFrame, basket: Sequence[str], item: str, values: Sequence[str],
-               largest: int | None = None, per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
+               largest: int | None = None, counted: DataFrame | None = None,
+               per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
     """Every pair of different items of a basket once, the greater item first.
 
     ``rows`` has one row per (basket, item).  The result holds the basket,
     ``item1``, ``item2`` and the value columns of both sides, named with 1 and
     2 at the end.  ``largest`` is a known bound on a basket's items; within one
-    block, no heavy baskets are looked for.  Rows without a basket or item pair with nothing.
+    block, no heavy baskets are looked for.  ``counted`` may name a table with
+    at least as many rows of each basket whose rows are cheaper to count.
+    Rows without a basket or item pair with nothing.
     """
     one, two = (rows.select(*basket, F.col(item).alias(f"item{side}"), *(F.col(v).alias(f"{v}{side}") for v in values))
                 for side in (1, 2))
     keys = list(basket)
-    heavy = None if largest is not None and largest <= per_block else heavy_baskets(rows, basket, per_block)
+    heavy = None if largest is not None and largest <= per_block else heavy_baskets(
+        rows if counted is None else counted, basket, per_block)
     if heavy is not None:
         heavy, _, joins = heavy
         blocks = F.coalesce("_blocks", F.lit(1).cast("bigint"))

@@ -42,15 +42,17 @@ def user_item_sums(prefs: DataFrame, user: str = "user_id", item: str = "item_id
             .agg(F.count(F.lit(1)).alias("c"), F.sum(p).alias("s1"), F.sum(p * p).alias("s2")))
 
 
-def pair_sums(sums: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
+def pair_sums(sums: DataFrame, user: str = "user_id", item: str = "item_id", counted: DataFrame | None = None,
+              largest: int | None = None) -> DataFrame:
     """Per pair of items that share users, greater item first, the sums over those users.
 
     For one user with sums (c, s1, s2) on each side: ``n = c_i c_j`` row pairs,
     ``dot = s1_i s1_j`` and ``sq_diff = c_j s2_i + c_i s2_j - 2 s1_i s1_j``.
-    Columns that are not used cost nothing.
+    Columns that are not used cost nothing.  ``counted`` are the preferences
+    that ``sums`` sums up, ``largest`` a known bound on a user's items.
     """
     c1, c2, a1, a2 = (F.col(x) for x in ("c1", "c2", "s11", "s12"))
-    return item_pairs(sums, [user], item, ["c", "s1", "s2"]).groupBy("item1", "item2").agg(
+    return item_pairs(sums, [user], item, ["c", "s1", "s2"], largest, counted).groupBy("item1", "item2").agg(
         F.sum(c1 * c2).cast("bigint").alias("n"), F.sum(a1 * a2).alias("dot"),
         F.greatest(F.sum(c2 * F.col("s21") + c1 * F.col("s22") - F.lit(2.0) * a1 * a2), F.lit(0.0)).alias("sq_diff"))
 
@@ -64,11 +66,11 @@ def _mirror(tri: DataFrame, value_cols: list[str]) -> DataFrame:
 def pair_stats(prefs: DataFrame, user: str = "user_id", item: str = "item_id",
                pref: str = "pref") -> DataFrame:
     """Per ordered item pair: row-pair count ``n``, ``dot`` and ``sq_diff``."""
-    return _mirror(pair_sums(user_item_sums(prefs, user, item, pref), user, item), ["n", "dot", "sq_diff"])
+    return _mirror(pair_sums(user_item_sums(prefs, user, item, pref), user, item, prefs), ["n", "dot", "sq_diff"])
 
 
 def similarities(prefs: DataFrame, methods: Sequence[str] = METHODS, user: str = "user_id",
-                 item: str = "item_id", pref: str = "pref") -> DataFrame:
+                 item: str = "item_id", pref: str = "pref", largest: int | None = None) -> DataFrame:
     """Item similarities by several methods from one pass over the item pairs.
 
     Returns ``item1``, ``item2`` and a column for each method, for both orders:
@@ -81,7 +83,7 @@ def similarities(prefs: DataFrame, methods: Sequence[str] = METHODS, user: str =
     sums = user_item_sums(prefs, user, item, pref)
     norms = {"cooccurrence": F.col("c").cast("double") * F.col("c"), "cosine": F.col("s1") * F.col("s1")}
     norms = {m: e for m, e in norms.items() if m in methods}
-    found = pair_sums(sums, user, item)
+    found = pair_sums(sums, user, item, prefs, largest)
     if norms:
         totals = sums.groupBy(item).agg(*(F.sum(e).alias(m) for m, e in norms.items()))
         for side in (1, 2):
