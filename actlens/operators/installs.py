@@ -7,12 +7,15 @@ count with their multiplicity everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actlens.operators.pairs import item_pairs
 from actlens.operators.relational import checked_broadcast, count_by, on_date, scalar, top_k
 
+# A sketch keeps up to 2 to this power users; its standard error is then 0.8 %.
+SKETCH_BITS = 14
+
 
 def _complete(df: DataFrame, user: str, item: str) -> DataFrame:
     return df.filter(F.col(user).isNotNull() & F.col(item).isNotNull())
@@ -155,3 +158,25 @@ def association_rules(installs: DataFrame, date: str, k: int = 100, min_support:
                      (pc_d / F.col("n2")).alias("conf2")))
     return rules.filter((F.col("support") >= min_support) & (F.col("conf1") >= min_conf)
                         & (F.col("conf2") >= min_conf))
+
+
+def daily_user_sketches(installs: DataFrame, date_col: str = "report_date", user: str = "user_id") -> DataFrame:
+    """One small summary of each date's users: (date, sketch), a theta sketch of 128 KB at most."""
+    return installs.groupBy(date_col).agg(F.theta_sketch_agg(user, SKETCH_BITS).alias("sketch"))
+
+
+def users_over_ranges(sketches: DataFrame, date_col: str = "report_date") -> DataFrame:
+    """Estimated users of every range of dates, from daily summaries alone.
+
+    ``users`` were there on any date of the range, ``returned`` on both its
+    first and its last date.  Summaries are merged date by date, so each range
+    takes one step from the one that ends a date earlier.
+    """
+    first = sketches.select(F.col(date_col).alias("first_date"), F.col("sketch").alias("_first"))
+    last = sketches.select(F.col(date_col).alias("last_date"), F.col("sketch").alias("_last"))
+    # one row per pair of dates is the result's own size
+    pairs = first.join(F.broadcast(last), F.col("first_date") <= F.col("last_date"))
+    so_far = Window.partitionBy("first_date").orderBy("last_date").rowsBetween(Window.unboundedPreceding, 0)
+    merged = F.theta_union_agg("_last", SKETCH_BITS).over(so_far)
+    return pairs.select("first_date", "last_date", F.theta_sketch_estimate(merged).alias("users"),
+                        F.theta_sketch_estimate(F.theta_intersection("_first", "_last")).alias("returned"))

@@ -14,6 +14,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     NaiveBayes,
 )
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -120,6 +121,10 @@ def save_model(model, path: str, overwrite: bool = False) -> None:
     writer.save(path)
 
 
+def load_logistic(path: str) -> LogisticRegressionModel:
+    return LogisticRegressionModel.load(path)
+
+
 def load_linear_regression(path: str) -> LinearRegressionModel:
     return LinearRegressionModel.load(path)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actlens.operators import installs as ops
+from actlens.session import fresh_path
 from actlens.sources.tables import read_table
 
 REPORT_DATE = "2026-03-22"
@@ -169,6 +170,13 @@ def approx_daily_installers(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", rsd=0.01).cast("bigint").alias("users")))
 
 
+def users_over_date_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct and returning users of every range of report dates, from stored daily summaries."""
+    path = fresh_path(spark, "daily-users")
+    ops.daily_user_sketches(_installs(spark, base_dir)).write.parquet(path)
+    return ops.users_over_ranges(spark.read.parquet(path))
+
+
 def sql_group_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """``count(channel)`` per channel value through Spark SQL; the NULL group counts 0."""
     from actlens.plans.catalog import register_tables

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from actlens.functions.scalar import binary_label, three_class_label
 from actlens.operators import clustering as cl
+from actlens.operators import dictionary as di
 from actlens.operators import features as fe
 from actlens.operators import models as mdl
 from actlens.session import fresh_path
@@ -120,6 +121,42 @@ def next_week_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(reports.filter(~known)).select("report_date", "user_id", "prediction")
 
 
+def package_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The growing dictionary of packages, numbered by upload day: (package, idx, added_on)."""
+    return store_dictionary(read_table(spark, base_dir, "install_log"), read_table(spark, base_dir, "user_scores"),
+                            fresh_path(spark, "package-dictionary"), fresh_path(spark, "label-model"),
+                            fresh_path(spark, "later-labels"))
+
+
+def store_dictionary(installs: DataFrame, scores: DataFrame, path: str, model_path: str, labels_path: str) -> DataFrame:
+    """Grow the dictionary with the uploads up to the report date, then with the later ones.
+
+    In between, a label classifier is fitted on the report date and saved.  It
+    then labels the later reports, which hold packages that it doesn't know.
+    """
+    spark = installs.sparkSession
+    uploads = installs.select("package", F.to_date("uploaded_at").alias("day"))
+    later = F.lit(REPORT_DATE).cast("date")
+    dictionary = di.extend_dictionary(uploads.filter(F.col("day") <= later), path)
+    train = fe.labeled_examples(fe.multi_hot(installs, dictionary, REPORT_DATE), scores, REPORT_DATE)
+    train = mdl.sparse_examples(train, dictionary.count() or 1, fresh_path(spark, "label-examples")).persist()
+    if not train.isEmpty():
+        mdl.save_model(mdl.fit_logistic(train, penalty=LABEL_PENALTY, intercept=True), model_path)
+    dictionary = di.extend_dictionary(uploads.filter(F.col("day") > later), path)
+    if not train.isEmpty():
+        reports = installs.filter((F.col("report_date") > later) & F.col("user_id").isNotNull())
+        (di.score_reports(reports, dictionary, mdl.load_logistic(model_path), ["report_date", "user_id"])
+         .write.parquet(labels_path))
+    train.unpersist()
+    return dictionary
+
+
+PACKAGE_DICTIONARY_SQL = """
+SELECT package, (row_number() OVER (ORDER BY added_on, package) - 1)::INTEGER AS idx, added_on
+FROM (SELECT package, min(uploaded_at)::DATE AS added_on FROM install_log WHERE package IS NOT NULL GROUP BY package)
+"""
+
+
 # -- LIBSVM lines ------------------------------------------------------------------
 
 def _svm_lines(spark, base_dir, prefix: str) -> DataFrame:

@@ -246,6 +246,15 @@ def running_ip_counts_from(spark: SparkSession, source_dir: str, out_dir: str, c
     return runner.latest_by_key(spark, out_dir, ["ip"], ["cnt"])
 
 
+def counts_in_checkpoint(spark: SparkSession, checkpoint: str, key: str = "ip") -> DataFrame:
+    """What a stopped running count had counted, read from its checkpoint alone: (key, cnt).
+
+    The checkpoint is only read, so the stream can go on from it.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col(f"key.{key}").alias(key), F.col("value.count").alias("cnt"))
+
+
 # -- SQL statements of the final results -----------------------------------------
 
 _FIELDS_TIMED = LOG_FIELDS_SQL.replace("SELECT msg_offset, string_split",

@@ -111,3 +111,15 @@ def test_log_time_windows_drop_lines_by_their_own_delay(spark, scratch, monkeypa
     in_time = parsed.filter("unix_micros(ingest_ts) - unix_micros(ts) <= 600000000")
     assert 0 < in_time.count() < parsed.count()
     assert _same(got, _windows(in_time, "ts", "1 minute"))
+
+
+def test_a_checkpoint_tells_counts_and_stays_fit_for_a_restart(spark, scratch):
+    log = _log(spark)
+    middle = log.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
+    parts = [log.filter(F.col("msg_offset") <= middle), log.filter(F.col("msg_offset") > middle)]
+    for i, part in enumerate(parts):
+        part.write.mode("append").parquet(f"{scratch}/source")
+        counted = streams.running_ip_counts_from(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/ck")
+        held = streams.counts_in_checkpoint(spark, f"{scratch}/ck")
+        assert sorted(map(tuple, held.collect())) == sorted(map(tuple, counted.select("ip", "cnt").collect()))
+    assert held.agg(F.sum("cnt")).first()[0] == logs.log_fields(log).count()
