@@ -118,8 +118,9 @@ def _send(owners: list[int], sets: list[np.ndarray], buckets: int, rows: list[tu
     ids, classes, sizes, need = (c for c in columns)
     pad = lambda c, more: pa.concat_arrays([pa.array(c.tolist(), pa.int64()), more])
     empty = pa.nulls(len(credited), pa.int64())
+    # these rows only pass through, so they go to any bucket: copies of one text spread over all of them
     yield pa.RecordBatch.from_pydict({
-        "bucket": pad(classes % buckets, pa.array(credited % buckets)), "hashes": none, "owners": none,
+        "bucket": pa.array(np.arange(len(none)) % buckets), "hashes": none, "owners": none,
         "doc_id": pad(ids, empty), "class": pad(classes, pa.array(credited)), "size": pad(sizes, empty),
         "need": pad(need, empty), "repeated": pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(counts)])})
 
