@@ -21,7 +21,6 @@ from actlens.llm.stored import class_sample
 TABLE_BITS = 20
 PREFIXES = (3, 4, 5, 6)
 DOCUMENTS_PER_LABEL = 2500
-MIN_DOCUMENTS = 4
 ENDS = arrays.byte_set(b".!?\n")
 WIDE_ENDS = [c.encode() for c in "。！？．｡"]
 LETTERS = arrays.byte_set(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))
@@ -98,13 +97,32 @@ def noisy_or(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return -np.expm1(-np.maximum(np.diff(total[bounds]), 0))
 
 
+def telling_features(seen: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Features that toxic documents hold more often than chance explains.
+
+    ``seen`` has each document's distinct features, with the document's number
+    above the feature's bits.  The likelihood ratio has to be so high that
+    about one feature of all would reach it by chance.
+    """
+    feature, marked = seen & (1 << TABLE_BITS) - 1, toxic[seen >> TABLE_BITS] == 1
+    both = np.bincount(feature, minlength=1 << TABLE_BITS)
+    bad = np.bincount(feature[marked], minlength=1 << TABLE_BITS)
+    rate = toxic.mean()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        part = lambda n, expected: np.where(n > 0, n * np.log(n / expected), 0.0)
+        ratio = part(bad, both * rate) + part(both - bad, both * (1 - rate))
+    telling = (bad > both * rate) & (ratio > np.log(max(np.count_nonzero(both), 2)))
+    telling[0] = False  # the place of all other features
+    return np.flatnonzero(telling)
+
+
 def train(texts: list[str], toxic: np.ndarray, share: float, steps: int = 120, rate: float = 0.1,
           decay: float = 2e-4) -> Model | None:
     """Fit the word weights to labelled documents by gradient descent on the noisy-or likelihood.
 
     ``share`` is the share of toxic documents in the corpus: the sample's
-    labels are weighted to it.  Features of fewer than ``MIN_DOCUMENTS``
-    documents get no weight.  None without both labels.
+    labels are weighted to it.  Only features that tell toxic documents from
+    others get a weight, see ``telling_features``.  None without both labels.
     """
     if not texts or toxic.min() == toxic.max():
         return None
@@ -118,14 +136,13 @@ def train(texts: list[str], toxic: np.ndarray, share: float, steps: int = 120, r
         bounds.extend((found.bounds[1:] + bounds[-1]).tolist())
         words += len(found.features)
     features, starts, bounds = np.concatenate(features), np.concatenate(starts), np.array(bounds)
-    common = np.bincount(np.concatenate(seen) & (1 << TABLE_BITS) - 1, minlength=1 << TABLE_BITS) >= MIN_DOCUMENTS
-    known = np.unique(np.append(0, np.flatnonzero(common)))
+    known = np.append(0, telling_features(np.concatenate(seen), toxic))
     place = np.zeros(1 << TABLE_BITS, np.int32)
     place[known] = np.arange(len(known))
     # each distinct word is weighed once per step
     _, one, word = np.unique(features[:, 0].astype(np.int64) << TABLE_BITS | features[:, -1],
                              return_index=True, return_inverse=True)
-    features = place[features[one]]  # 0 stands for all rare features
+    features = place[features[one]]  # 0 stands for all other features
     sentence = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, words)))
     weights, base = np.zeros(len(known)), -6.0
     m, v = np.zeros(len(known) + 1), np.zeros(len(known) + 1)

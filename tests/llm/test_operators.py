@@ -213,6 +213,22 @@ def test_toxic_phrases_are_found_in_text_without_spaces():
     assert (scores.reshape(-1, 3).argmax(axis=1)[toxic[1000:] == 1] == 1).all()
 
 
+def test_few_labels_suffice_for_toxic_words():
+    rng = random.Random(12)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    word = lambda: "".join(rng.choice(syllables) for _ in range(3))
+    toxic = np.array([i % 12 == 0 for i in range(1200)], int)
+    # made-up insults, each in most of the toxic texts, among words that hardly repeat
+    texts = [" ".join([word() for _ in range(60)] + [f"{x}." for x in ("zwurx", "quexo", "jyvva") if y and rng.random() < 0.6])
+             for y in toxic]
+    model = toxicity.train(texts[:600], toxic[:600], toxic.mean())
+    chunk, = arrays.chunks(pa.array(texts[600:]))
+    found = toxicity.sentences(chunk)
+    flagged = toxicity.noisy_or(toxicity.sentence_scores(model, found), found.bounds) >= 0.7
+    insulting = np.array([any(x in t for x in ("zwurx", "quexo", "jyvva")) for t in texts[600:]])
+    assert flagged.tolist() == insulting.tolist()
+
+
 def test_curated_url_rules(spark):
     rows = [(1, "http://A.Example.org/es/1?x"), (2, "https://example.org/en/12#top"), (3, "http://x.org/"), (4, "ftp:none"),
             (5, None), (6, "http://shop.com/de/"), (7, "http://notexample.org/es/")]
