@@ -2,7 +2,6 @@
 
 from actlens.functions.scalar import (
     binary_label,
-    canonical_pair,
     ipv4_to_long,
     linear_score,
     sigmoid,
@@ -12,6 +11,6 @@ from actlens.functions.scalar import (
 from actlens.functions.text import jvm_split, jvm_trim, tokenize
 
 __all__ = [
-    "binary_label", "canonical_pair", "ipv4_to_long", "linear_score", "sigmoid",
+    "binary_label", "ipv4_to_long", "linear_score", "sigmoid",
     "three_class_label", "uniform_hash", "jvm_split", "jvm_trim", "tokenize",
 ]

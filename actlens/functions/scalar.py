@@ -1,4 +1,4 @@
-"""Scalar column expressions: labels, pair ordering, scoring and hashing."""
+"""Scalar column expressions: labels, scoring and hashing."""
 
 from __future__ import annotations
 
@@ -28,11 +28,6 @@ def three_class_label(score: Column, low: float = 0.5, high: float = 1.0) -> Col
             .otherwise(F.lit(2.0)))
 
 
-def canonical_pair(a: Column, b: Column) -> tuple[Column, Column]:
-    """Order two strings with the greater (binary order) first."""
-    return F.greatest(a, b), F.least(a, b)
-
-
 def linear_score(features: Column, weights: Sequence[float]) -> Column:
     """``w[0] + sum(x[i] * w[i + 1])``: the bias comes first."""
     bias, rest = float(weights[0]), [float(w) for w in weights[1:]]

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,7 +46,8 @@ def clustering_cost(points: DataFrame, centres: Sequence[Sequence[float]], x: st
 # partial sums.  Only those sums, one row per run and cluster, reach the
 # driver; the rows never leave their partitions.
 
-_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+SEEDING_ROUNDS = 3
+BLOCK_DISTANCES = 1 << 21
 
 
 def _mix64(z: np.ndarray) -> np.ndarray:
@@ -77,50 +78,73 @@ def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(d2, 0.0).reshape(len(x), r, k)
 
 
-def _seed_pass(data: DataFrame, centres: np.ndarray | None, chosen: int, runs: int,
-               step: int, seed: int, dims: int):
-    """Pick one new centre per run with probability proportional to D^2 (k-means++).
+def _blocks(batches: Iterator, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and features in blocks small enough to hold ``width`` distances for each row."""
+    rows = max(1, BLOCK_DISTANCES // width)
+    for b in batches:
+        for first in range(0, len(b), rows):
+            part = b.iloc[first:first + rows]
+            yield part["id"].to_numpy(), np.stack(part["f"].to_numpy()).astype(np.float64)
 
-    Each task draws an exponential race ``-log(u) / w`` per run and keeps its
-    winner; the global winner per run is the minimum over tasks.
-    """
-    cent = None if centres is None else centres[:, :chosen, :]
 
+def _draw_pass(data: DataFrame, centres: np.ndarray | None, draws: int, runs: int, step: int, seed: int,
+               dims: int) -> np.ndarray:
+    """Draw up to ``draws`` rows per run, likelier the farther they lie from the run's centres: (runs, draws, dims).
+
+    Each task gives its rows random keys ``-log(u) / D^2`` and keeps the
+    lowest; the lowest of all tasks are the draw.  Where a run has fewer rows
+    away from its centres, its first centre fills the gaps.
+    """
     def task(batches):
         import pandas as pd
-        best_key = np.full(runs, np.inf)
-        best_row = np.zeros((runs, dims))
-        for b in batches:
-            if len(b) == 0:
-                continue
-            x = np.stack(b["f"].to_numpy()).astype(np.float64)
-            ids = b["id"].to_numpy()
-            if cent is None:
-                w = np.ones((len(x), runs))
-            else:
-                w = _sq_dists(x, cent).min(axis=2)
-            u = _uniform(ids, runs, step, seed)
+        keys, rows = np.full((draws, runs), np.inf), np.zeros((draws, runs, dims))
+        for ids, x in _blocks(batches, runs * (1 if centres is None else centres.shape[1])):
+            w = np.ones((len(x), runs)) if centres is None else _sq_dists(x, centres).min(axis=2)
             with np.errstate(divide="ignore"):
-                key = np.where(w > 0, -np.log(u) / w, np.inf)
-            arg = key.argmin(axis=0)
-            k_best = key[arg, np.arange(runs)]
-            better = k_best < best_key
-            best_key = np.where(better, k_best, best_key)
-            best_row[better] = x[arg[better]]
-        out = pd.DataFrame({"run": np.arange(runs), "key": best_key})
-        out["f"] = list(best_row)
-        yield out
-
-    winners = (data.mapInPandas(task, "run INT, key DOUBLE, f ARRAY<DOUBLE>")
-               .groupBy("run").agg(F.min_by("f", "key").alias("f"), F.min("key").alias("key"))
-               .collect())
-    new = np.zeros((runs, dims))
-    for row in winners:
-        if row["f"] is not None and np.isfinite(row["key"]):
-            new[row["run"]] = np.asarray(row["f"], dtype=np.float64)
-        elif centres is not None and chosen > 0:
-            new[row["run"]] = centres[row["run"], chosen - 1]
-    return new
+                key = np.where(w > 0, -np.log(_uniform(ids, runs, step, seed)) / w, np.inf)
+            if len(x) > draws:
+                low = np.argpartition(key, draws - 1, axis=0)[:draws]
+            else:
+                low = np.repeat(np.arange(len(x))[:, None], runs, axis=1)
+            keys = np.concatenate([keys, np.take_along_axis(key, low, axis=0)])
+            rows = np.concatenate([rows, x[low]])
+            best = np.argsort(keys, axis=0)[:draws]
+            keys, rows = np.take_along_axis(keys, best, axis=0), np.take_along_axis(rows, best[:, :, None], axis=0)
+        place, run = np.nonzero(np.isfinite(keys))
+        if len(run):
+            yield pd.DataFrame({"run": run, "key": keys[place, run], "f": list(rows[place, run])})
+
+    lowest = Window.partitionBy("run").orderBy("key")
+    drawn = (data.mapInPandas(task, "run INT, key DOUBLE, f ARRAY<DOUBLE>")
+             .withColumn("place", F.row_number().over(lowest)).filter(F.col("place") <= draws).collect())
+    out = np.zeros((runs, draws, dims)) if centres is None else np.repeat(centres[:, :1], draws, axis=1)
+    for row in drawn:
+        out[row["run"], row["place"] - 1] = row["f"]
+    return out
+
+
+def _chosen(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` of each run's weighted candidates, far from each other (k-means++)."""
+    rng, every, picked, near = np.random.default_rng(seed), np.arange(len(candidates)), [], np.ones(weights.shape)
+    for i in range(k):
+        with np.errstate(divide="ignore"):
+            picked.append(candidates[every, (rng.exponential(size=weights.shape) / (weights * near)).argmin(axis=1)])
+        away = ((candidates - picked[-1][:, None]) ** 2).sum(axis=2)
+        near = np.minimum(near, away) if i else away
+    return np.stack(picked, axis=1)
+
+
+def _first_centres(data: DataFrame, k: int, runs: int, seed: int, dims: int) -> np.ndarray:
+    """Starting centres of every run by oversampling (k-means||): few passes, however many centres.
+
+    Every round draws k rows at once.  The candidates are then weighted by the
+    rows nearest to them, and k of them chosen.
+    """
+    centres = _draw_pass(data, None, 1, runs, 0, seed, dims)
+    for step in range(1, SEEDING_ROUNDS + 1):
+        centres = np.concatenate([centres, _draw_pass(data, centres, k, runs, step, seed, dims)], axis=1)
+    weights, _, _ = _lloyd_pass(data, centres, dims)
+    return _chosen(centres, weights, k, seed)
 
 
 def _lloyd_pass(data: DataFrame, centres: np.ndarray, dims: int):
@@ -133,10 +157,7 @@ def _lloyd_pass(data: DataFrame, centres: np.ndarray, dims: int):
         costs = np.zeros(runs * k)
         sums = np.zeros((dims, runs * k))
         offsets = (np.arange(runs) * k)[None, :]
-        for b in batches:
-            if len(b) == 0:
-                continue
-            x = np.stack(b["f"].to_numpy()).astype(np.float64)
+        for _, x in _blocks(batches, runs * k):
             d2 = _sq_dists(x, centres)
             lab = d2.argmin(axis=2)
             best = np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0]
@@ -176,7 +197,7 @@ def _ship_with_tasks() -> None:
 def kmeans_restarts(points: DataFrame, id_col: str, features: str, k: int = 10,
                     max_iter: int = 100, runs: int = 100, seed: int = 1,
                     tol: float = 1e-4) -> tuple[np.ndarray, np.ndarray, float]:
-    """Lloyd's k-means from ``runs`` k-means++ starts at once; keep the cheapest run.
+    """Lloyd's k-means from ``runs`` starts at once; keep the cheapest run.
 
     Returns the best run's centres (k, d), cluster sizes and total cost.
     ``id_col`` gives each row a stable identity for the seeded draws.
@@ -193,10 +214,7 @@ def kmeans_restarts(points: DataFrame, id_col: str, features: str, k: int = 10,
         data.unpersist()
         raise ValueError("no rows to cluster")
     dims = len(first["f"])
-    centres = np.zeros((runs, k, dims))
-    for step in range(k):
-        centres[:, step, :] = _seed_pass(data, None if step == 0 else centres, step, runs,
-                                         step, seed, dims)
+    centres = _first_centres(data, k, runs, seed, dims)
     active = np.ones(runs, dtype=bool)
     for _ in range(int(max_iter)):
         live = np.flatnonzero(active)

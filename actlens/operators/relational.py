@@ -94,11 +94,6 @@ def preview(df: DataFrame, order: Sequence[Column], n: int = 20) -> DataFrame:
     return df.orderBy(*order).limit(int(n))
 
 
-def sort_by(df: DataFrame, *order: Column) -> DataFrame:
-    """Global sort (range partitioning, then a local sort per partition)."""
-    return df.orderBy(*order)
-
-
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
                          num_partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` without funnelling them through one task.

@@ -22,6 +22,7 @@ from actlens.plans.logs import (
 from actlens.session import fresh_path
 from actlens.sinks.files import write_batch_counts
 from actlens.sinks.jdbc import create_counts_table, read_jdbc
+from actlens.sinks.report import format_report
 from actlens.sources.streams import file_lines, table_stream
 from actlens.sources.tables import read_table
 from actlens.streaming import running as rs
@@ -53,7 +54,7 @@ def _running_top(spark: SparkSession, base_dir: str, key: str, k: int, name: str
                  extra=None) -> DataFrame:
     out, ck = fresh_path(spark, name), fresh_path(spark, name + "-ck")
     counts = rs.running_counts(_fields_stream(spark, base_dir), key)
-    rs.run_snapshots(counts, out, ck, lambda df: rs.top_snapshot(df, key, k), extra=extra)
+    rs.run_top(counts, key, k, out, ck, extra=extra)
     snap = runner.last_batch(spark, out)
     return snap.select(key, "cnt", F.col("rank").cast("int").alias("rank"))
 
@@ -217,8 +218,7 @@ def log_message_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def format_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-IP counts rendered as 'ip cnt:n' report lines."""
-    counts = running_ip_counts(spark, base_dir)
-    return counts.select(F.format_string("%s cnt:%d", "ip", "cnt").alias("line"))
+    return format_report(running_ip_counts(spark, base_dir), "%s cnt:%d", "ip", "cnt")
 
 
 # -- jobs over folders that other processes fill -------------------------------

@@ -81,6 +81,25 @@ def test_restarts_are_no_worse_than_one_run(spark, base):
     assert int(round(sizes.sum())) == clean.count()
 
 
+def test_few_seeding_passes_give_good_starts(spark, base, monkeypatch):
+    v = spark.read.parquet(f"{base}/vectors.parquet")
+    clean = v.filter((F.size("features") == 4) & ~F.exists("features", lambda x: F.isnan(x)))
+    passes = []
+    for name in ("_draw_pass", "_lloyd_pass"):
+        monkeypatch.setattr(cl, name, lambda *a, f=getattr(cl, name): passes.append(f.__name__) or f(*a))
+    _, sizes, cost = cl.kmeans_restarts(clean, "vec_id", "features", k=10, runs=20, seed=1, max_iter=0)
+    assert len(passes) - 1 <= 5  # the last pass only measures the cost
+    # without a single step of improvement, the best start is near the optimum
+    _, _, final = cl.kmeans_restarts(clean, "vec_id", "features", k=10, runs=20, seed=1)
+    assert final <= cost <= 2 * final and final <= 3.3 * sizes.sum()
+
+
+def test_more_clusters_than_distinct_rows(spark):
+    rows = spark.createDataFrame([(i, [float(i % 3), 0.0]) for i in range(30)], "id LONG, f ARRAY<DOUBLE>")
+    centres, sizes, cost = cl.kmeans_restarts(rows, "id", "f", k=5, runs=4)
+    assert cost < 1e-9 and sizes.sum() == 30 and centres.shape == (5, 2)
+
+
 def test_point_kmeans_assigns_nearest(spark, base):
     out = models.point_kmeans(spark, base)
     cent = out.groupBy("cluster").agg(F.avg("x").alias("cx"), F.avg("y").alias("cy")).orderBy("cluster").collect()

@@ -123,3 +123,30 @@ def test_a_checkpoint_tells_counts_and_stays_fit_for_a_restart(spark, scratch):
         held = streams.counts_in_checkpoint(spark, f"{scratch}/ck")
         assert sorted(map(tuple, held.collect())) == sorted(map(tuple, counted.select("ip", "cnt").collect()))
     assert held.agg(F.sum("cnt")).first()[0] == logs.log_fields(log).count()
+
+
+def test_top_list_after_every_batch_and_a_restart(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    # "a" leads early and stands still, "d" rises late, "b" and None tie
+    batches = ["aaaab", "bbc", "ddc", "ddd", "d"]
+    seen, lists = {}, []
+    for n, keys in enumerate(batches):
+        rows = [(key,) for key in keys] + [(None,)] * (n < 3)
+        spark.createDataFrame(rows, "v STRING").coalesce(1).write.parquet(f"{src}/p{n}")
+        for (key,) in rows:
+            seen[key] = seen.get(key, 0) + 1
+        top = sorted(seen.items(), key=lambda item: (-item[1], item[0] is not None, item[0] or ""))[:2]
+        lists.append([(key, cnt, rank) for rank, (key, cnt) in enumerate(top, 1)])
+        if n == 2:
+            continue  # the next run finds two new files, one a batch
+        stream = spark.readStream.schema("v STRING").option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        rs.run_top(rs.running_counts(stream, "v"), "v", 2, out, ck, echo=False)
+    stored = spark.read.parquet(out).filter("batch_id >= 0").orderBy("batch_id", "rank").collect()
+    assert [[tuple(r)[:3] for r in stored if r["batch_id"] == n] for n in range(len(batches))] == lists
+
+
+def test_top_list_without_input(spark, scratch):
+    spark.createDataFrame([], "v STRING").write.parquet(f"{scratch}/src")
+    stream = spark.readStream.schema("v STRING").parquet(f"{scratch}/src")
+    rs.run_top(rs.running_counts(stream, "v"), "v", 2, f"{scratch}/out", f"{scratch}/ck", echo=False)
+    assert runner.last_batch(spark, f"{scratch}/out").collect() == []
