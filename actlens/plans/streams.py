@@ -193,9 +193,11 @@ def traffic_report(log: DataFrame, requests_dir: str, unreadable_dir: str, check
     """
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        (log_ops.parse_access_log(batch, keep=("msg_offset",)).withColumn("day", log_ops.utc_date("ts"))
+        parsed = log_ops.parse_access_log(batch, keep=("msg_offset", "value")).withColumn("day", log_ops.utc_date("ts"))
+        (parsed.filter("day is not null").drop("value")
          .write.mode("overwrite").partitionBy("day").parquet(f"{requests_dir}/batch_id={batch_id}"))
-        (batch.filter(~log_ops.is_access_log("value")).select("msg_offset", "value")
+        timeless = parsed.filter("day is null").select("msg_offset", "value")  # such as the 31st of February
+        (batch.filter(~log_ops.is_access_log("value")).select("msg_offset", "value").union(timeless)
          .write.mode("overwrite").parquet(f"{unreadable_dir}/batch_id={batch_id}"))
         batch.unpersist()
 

@@ -150,3 +150,20 @@ def test_top_list_without_input(spark, scratch):
     stream = spark.readStream.schema("v STRING").parquet(f"{scratch}/src")
     rs.run_top(rs.running_counts(stream, "v"), "v", 2, f"{scratch}/out", f"{scratch}/ck", echo=False)
     assert runner.last_batch(spark, f"{scratch}/out").collect() == []
+
+
+def test_traffic_report_sets_lines_aside_and_resumes(spark, scratch):
+    # all log lines are made up for the test
+    def line(ip, time, status=200, size="10"):
+        return f'{ip} - - [{time}] "GET /a HTTP/1.1" {status} {size} shop "-" "Agent/1 x" "-"'
+
+    good = line("10.0.0.1", "16/Mar/2026:10:00:00 +0000")
+    runs = [[(1, good), (1, good), (2, "no log line"), (3, line("10.0.0.1", "31/Feb/2026:10:00:00 +0000"))],
+            [(1, good), (4, line("10.0.0.2", "17/Mar/2026:01:00:00 +0200", 404, "-")), (5, "")]]
+    for n, rows in enumerate(runs):
+        spark.createDataFrame(rows, "msg_offset LONG, value STRING").write.parquet(f"{scratch}/src/p{n}")
+        log = spark.readStream.schema("msg_offset LONG, value STRING").parquet(f"{scratch}/src/*")
+        report = streams.traffic_report(log, f"{scratch}/requests", f"{scratch}/aside", f"{scratch}/ck").collect()
+        assert [(str(r["day"]), *tuple(r)[1:]) for r in report] == [("2026-03-16", "shop", n + 1, n + 1, 10, n)]
+    aside = spark.read.parquet(f"{scratch}/aside").select("msg_offset", "value").collect()
+    assert sorted(map(tuple, aside)) == runs[0][2:]
