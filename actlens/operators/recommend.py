@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actlens.operators.pairs import item_pairs, spread_join
-from actlens.operators.relational import checked_broadcast, top_n_per_group
+from actlens.operators.relational import BROADCAST_ROW_LIMIT, checked_broadcast, top_n_per_group
 from actlens.session import ensure_checkpoint_dir
 
 METHODS = ("cooccurrence", "cosine", "euclidean")
@@ -30,6 +30,8 @@ METHODS = ("cooccurrence", "cosine", "euclidean")
 SIMILAR_ITEMS = 1_000
 # Users of an item that one join key holds at most, on average.
 USERS_PER_BLOCK = 100_000
+# Preferences that one task scores, on average, when every task knows all similarities.
+PREFS_PER_TASK = 20_000
 # Scores that differ by less (relative) may tie.
 NEAR = 1e-8
 
@@ -121,18 +123,56 @@ def _user_sums(prefs: DataFrame, user: str, item: str, pref: str) -> DataFrame:
 
 
 def candidate_scores(sim: DataFrame, prefs: DataFrame, user: str = "user_id",
-                     item: str = "item_id", pref: str = "pref", per_block: int = USERS_PER_BLOCK) -> DataFrame:
+                     item: str = "item_id", pref: str = "pref", per_block: int = USERS_PER_BLOCK,
+                     sent_whole: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``score(u, j) = sum over u's rows (i, p) of p * sim(i, j)``, not normalised.
 
     The user's rows are summed per item first, so the join on item sees one
-    row per distinct (user, item).  The users of a very popular item are dealt
-    into blocks that each meet its similar items on their own.
+    row per distinct (user, item).  Up to ``sent_whole`` similarities go to
+    every task, and a user's scores are summed where the user's rows are.
+    With more, rows meet by item, and the users of a very popular item are
+    dealt into blocks that each meet its similar items on their own.  ``sim``
+    is counted first, so it should be a stored table.
     """
+    if _fits(sim, sent_whole):
+        return _scores_by_user(sim, prefs, None, user, item, pref)
     joined = spread_join(_user_sums(prefs, user, item, pref), sim.withColumnRenamed("item1", item), item, user, per_block)
     return (joined.groupBy(user, F.col("item2").alias(item))
             .agg(F.sum(F.col("_p") * F.col("similarity")).alias("score")))
 
 
+def _fits(sim: DataFrame, limit: int) -> bool:
+    return sim.limit(int(limit) + 1).count() <= limit
+
+
+def _scores_by_user(sim: DataFrame, prefs: DataFrame, owned: DataFrame | None, user: str, item: str, pref: str) -> DataFrame:
+    """Candidate scores, without ``owned`` items if given, from one range of users per task.
+
+    Only the preferences are shuffled, not the many more products with similarities.
+    """
+    rows = _user_sums(prefs, user, item, pref).withColumn("_own", F.lit(False))
+    if owned is not None:
+        rows = rows.union(owned.select(user, item).dropna().distinct().select(user, item, F.lit(None).cast("double"), F.lit(True)))
+    tasks = max(int(sim.sparkSession.conf.get("spark.sql.shuffle.partitions")), prefs.count() // PREFS_PER_TASK)
+    similar = sim.groupBy(F.col("item1").alias(item)).agg(F.collect_list(F.struct("item2", "similarity")).alias("_similar"))
+    # an owned item only marks itself
+    itself = F.array(F.struct(F.col(item).alias("item2"), F.lit(None).cast("double").alias("similarity")))
+    met = (rows.repartitionByRange(tasks, user).join(F.broadcast(similar), item, "left")
+           .select(user, "_p", "_own", F.explode(F.when(F.col("_own"), itself).otherwise(F.col("_similar"))).alias("_s")))
+    return (met.groupBy(user, F.col("_s.item2").alias(item))
+            .agg(F.sum(F.col("_p") * F.col("_s.similarity")).alias("score"), F.max("_own").alias("_own"))
+            .filter(~F.col("_own")).drop("_own"))
+
+
+def unowned_scores(sim: DataFrame, prefs: DataFrame, owned: DataFrame | None = None, user: str = "user_id",
+                   item: str = "item_id", pref: str = "pref", sent_whole: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``candidate_scores`` of the items that a user doesn't have yet; ``owned`` are the preferences' if not given."""
+    owned = _owned(prefs, owned, user, item, pref)
+    if _fits(sim, sent_whole):
+        return _scores_by_user(sim, prefs, owned, user, item, pref)
+    return exclude_owned(candidate_scores(sim, prefs, user, item, pref, sent_whole=0), owned, user, item)
+
+
 def exclude_owned(scores: DataFrame, owned: DataFrame, user: str = "user_id",
                   item: str = "item_id") -> DataFrame:
     """Drop candidates the user already has, whatever the preference value."""

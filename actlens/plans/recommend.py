@@ -74,7 +74,8 @@ def ratings_pair_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ratings_candidate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     prefs = _prefs(spark, base_dir)
-    return rec.candidate_scores(rec.cooccurrence_similarity(prefs), prefs)
+    ensure_checkpoint_dir(spark)
+    return rec.candidate_scores(rec.cooccurrence_similarity(prefs).checkpoint(), prefs)
 
 
 def ratings_recommend_all(spark: SparkSession, base_dir: str) -> DataFrame:

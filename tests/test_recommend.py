@@ -53,3 +53,19 @@ def test_popular_items_are_joined_in_blocks(prefs, sim):
     whole = {(r["user_id"], r["item_id"]): pytest.approx(r["score"]) for r in rec.candidate_scores(sim, prefs).collect()}
     found = {(r["user_id"], r["item_id"]): r["score"] for r in rec.candidate_scores(sim, prefs, per_block=6).collect()}
     assert pairs.heavy_baskets(prefs, ["item_id"], 6) is not None and found == whole
+
+
+def test_many_similarities_give_the_same_scores(prefs, sim):
+    rows = lambda df: {(r["user_id"], r["item_id"]): pytest.approx(r["score"]) for r in df.collect()}
+    by_item = {(r["user_id"], r["item_id"]): r["score"] for r in rec.candidate_scores(sim, prefs, per_block=6, sent_whole=0).collect()}
+    assert by_item == rows(rec.candidate_scores(sim, prefs))
+    owned = prefs.filter("user_id <> 'u3'").select("user_id", "item_id")
+    by_item = {(r["user_id"], r["item_id"]): r["score"] for r in rec.unowned_scores(sim, prefs, owned, sent_whole=0).collect()}
+    assert by_item == rows(rec.unowned_scores(sim, prefs, owned))
+
+
+def test_products_with_similarities_are_not_shuffled(prefs, sim):
+    for scores in (rec.candidate_scores(sim, prefs),):
+        plan = scores._jdf.queryExecution().executedPlan().toString()
+        after_join = plan[:plan.index("BroadcastHashJoin")]
+        assert "Generate" in after_join and "Exchange" not in after_join
