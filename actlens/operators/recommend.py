@@ -260,8 +260,7 @@ def recommend_best(sim: DataFrame, prefs: DataFrame, n: int = 30, owned: DataFra
 def recommend_all(sim: DataFrame, prefs: DataFrame, owned: DataFrame | None = None,
                   user: str = "user_id", item: str = "item_id", pref: str = "pref") -> DataFrame:
     """All unowned candidates, globally sorted by user, ascending score, then item."""
-    scores = candidate_scores(sim, prefs, user, item, pref)
-    fresh = exclude_owned(scores, _owned(prefs, owned, user, item, pref), user, item)
+    fresh = unowned_scores(sim, prefs, owned, user, item, pref)
     return fresh.orderBy(F.col(user).asc(), F.col("score").asc(), F.col(item).asc())
 
 

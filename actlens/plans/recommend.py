@@ -82,7 +82,8 @@ def ratings_recommend_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """All unrated candidates, sorted by user and ascending score."""
     prefs = _prefs(spark, base_dir)
     owned = _ratings(spark, base_dir)
-    return rec.recommend_all(rec.cooccurrence_similarity(prefs), prefs, owned)
+    ensure_checkpoint_dir(spark)
+    return rec.recommend_all(rec.cooccurrence_similarity(prefs).checkpoint(), prefs, owned)
 
 
 def ratings_item_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
