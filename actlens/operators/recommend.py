@@ -196,8 +196,7 @@ def _rank_order(item: str):
 def recommend_top_n(sim: DataFrame, prefs: DataFrame, n: int = 30, owned: DataFrame | None = None,
                     user: str = "user_id", item: str = "item_id", pref: str = "pref") -> DataFrame:
     """Each user's ``n`` best unowned items, rank 1 best; users without candidates are absent."""
-    scores = candidate_scores(sim, prefs, user, item, pref)
-    fresh = exclude_owned(scores, _owned(prefs, owned, user, item, pref), user, item)
+    fresh = unowned_scores(sim, prefs, owned, user, item, pref)
     return top_n_per_group(fresh, [user], _rank_order(item), n)
 
 
@@ -238,7 +237,7 @@ def likely_scores(sim: DataFrame, prefs: DataFrame, n: int, owned: DataFrame, he
     exact = (open_.join(mine, user).join(sim.withColumnRenamed("item1", item), [item, "item2"])
              .groupBy(user, F.col("item2").alias(item)).agg(F.sum(F.col("_p") * F.col("similarity")).alias("score")))
     others = prefs.join(bounds.select(user).distinct(), user, "left_anti")
-    full = exclude_owned(candidate_scores(sim, others, user, item, pref), owned, user, item)
+    full = unowned_scores(sim, others, owned, user, item, pref)
     return known.unionByName(exact).unionByName(full)
 
 

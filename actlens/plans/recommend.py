@@ -42,7 +42,7 @@ def install_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     prefs = popularity_prefs(spark, base_dir).checkpoint()
-    sim = rec.cooccurrence_similarity(prefs, largest=TOP_K)
+    sim = rec.cooccurrence_similarity(prefs, largest=TOP_K).checkpoint()
     out = rec.recommend_top_n(sim, prefs, PER_USER)
     return out.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank"))
 

@@ -65,7 +65,7 @@ def test_many_similarities_give_the_same_scores(prefs, sim):
 
 
 def test_products_with_similarities_are_not_shuffled(prefs, sim):
-    for scores in (rec.candidate_scores(sim, prefs), rec.recommend_all(sim, prefs)):
+    for scores in (rec.candidate_scores(sim, prefs), rec.recommend_all(sim, prefs), rec.recommend_top_n(sim, prefs, 5)):
         plan = scores._jdf.queryExecution().executedPlan().toString()
         after_join = plan[:plan.index("BroadcastHashJoin")]
         assert "Generate" in after_join and "Exchange" not in after_join
