@@ -186,6 +186,17 @@ def test_documents_in_no_known_language_are_dropped(spark, scratch):
     assert found == {i: ["aa", "bb"][i % 2] for i in range(200)}
 
 
+def test_all_clean_documents_set_the_cutoff(spark, monkeypatch, scratch):
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'aa' AS lang", "'made up' AS source",
+                                          "10L AS n_chars")
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{scratch}/labels.parquet")
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda *_, **__: None)
+    monkeypatch.setattr(language, "stranger_cutoff", lambda clean, net: seen.append(clean.count()) or 1.0)
+    corpus_pipeline.language_id(spark, docs, scratch)
+    assert seen == [docs.filter(jobs.in_fold(4, 2)).count()] and seen[0] > 5_500
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     rng = random.Random(6)
     plain = [" ".join(rng.choice("sun tree river stone cloud".split()) for _ in range(6)) for _ in range(400)]
