@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from actlens.operators import logs
 from actlens.plans import streams
+from actlens.sinks import files
 from actlens.streaming import running as rs
 from actlens.streaming import runner
 from tests.conftest import tables
@@ -81,6 +83,33 @@ def test_one_output_per_batch(spark, scratch):
     assert sorted(text.split()) == ["x,4", "y,3"]
 
 
+def test_batch_files_equal_a_partitioned_table(spark, scratch, monkeypatch):
+    import glob
+    # words and batch names are made up for the test
+    words = ["x", "", "a,b", 'say "x"', '"', "#x", "\\", "\t", "x\ny", "x\ry", "\u00a0", "stra\u00dfe", "\u6570\u636e", "null"]
+    names = ["2024-01-05T10-00-00", "2024-01-05 10:00:03", "a=b/c%20[d]{e}^'f'", "\u6570", None]
+    counts = spark.createDataFrame([(b, w, i + 2) for b in names for i, w in enumerate(words)],
+                                   "batch STRING, word STRING, cnt LONG")
+    files.write_batch_counts(counts, f"{scratch}/own", "batch")
+    monkeypatch.setattr(files, "mounted_folder", lambda *_: None)
+    files.write_batch_counts(counts, f"{scratch}/table", "batch")
+
+    def content(folder):
+        return {p.rsplit("/", 1)[1]: sorted(b"".join(open(f, "rb").read() for f in glob.glob(f"{glob.escape(p)}/*.csv"))
+                                            .split(b"\n")) for p in glob.glob(f"{folder}/batch=*")}
+
+    assert len(content(f"{scratch}/own")) == len(names)
+    assert content(f"{scratch}/own") == content(f"{scratch}/table")
+    # a single file for each batch, without another for its checksum
+    assert {tuple(os.listdir(p)) for p in glob.glob(f"{scratch}/own/batch=*")} == {("counts.csv",)}
+
+
+def test_batch_files_need_a_new_folder(spark, scratch):
+    counts = spark.createDataFrame([("b", "x", 2)], "batch STRING, word STRING, cnt LONG")
+    with pytest.raises(FileExistsError):
+        files.write_batch_counts(counts, scratch, "batch")
+
+
 def _in_files(spark, folder, files):
     """The log table in ``files`` files, its rows dealt at random."""
     log = _log(spark).withColumn("part", F.pmod(F.xxhash64("msg_offset"), F.lit(files)))
