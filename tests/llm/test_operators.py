@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -320,6 +321,17 @@ def test_long_text_is_one_chunk():
     assert [(c.first, c.last, len(c.data)) for c in found] == [(0, 2, 10), (2, 3, 50), (3, 4, 0)]
 
 
+def test_measuring_texts_needs_little_memory():
+    batch = pa.record_batch({"text": pa.array(["some words in a line\n" * 100] * 2000)})
+    arrays._powers.cache_clear()
+    tracemalloc.start()
+    found = [b.num_rows for b in quality._measure(iter([batch]))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [2000]
+    assert peak < 32 << 20
+
+
 def test_bitmaps_never_overstate_a_difference():
     rng = np.random.default_rng(5)
     base = np.unique(rng.integers(0, 1 << 63, 300).astype(np.uint64))
