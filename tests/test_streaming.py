@@ -196,3 +196,24 @@ def test_traffic_report_sets_lines_aside_and_resumes(spark, scratch):
         assert [(str(r["day"]), *tuple(r)[1:]) for r in report] == [("2026-03-16", "shop", n + 1, n + 1, 10, n)]
     aside = spark.read.parquet(f"{scratch}/aside").select("msg_offset", "value").collect()
     assert sorted(map(tuple, aside)) == runs[0][2:]
+
+
+def test_traffic_report_parses_each_message_once(spark, scratch, monkeypatch):
+    # all log lines are made up for the test
+    good = '10.0.0.1 - - [16/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 10 shop "-" "Agent/1 x" "-"'
+    rows = [(1, good), (1, good), (2, "no log line"), (3, None), (4, ""), (None, good), (None, good), (5, good)]
+    spark.createDataFrame(rows, "msg_offset LONG, value STRING").write.parquet(f"{scratch}/src")
+    parsed, parse = spark.sparkContext.accumulator(0), logs.parse_access_log
+
+    @F.udf("string")
+    def counted(line):
+        parsed.add(1)
+        return line
+
+    monkeypatch.setattr(logs, "parse_access_log", lambda lines, **options: parse(
+        lines.withColumn("value", counted.asNondeterministic()("value")), **options))
+    log = spark.readStream.schema("msg_offset LONG, value STRING").parquet(f"{scratch}/src")
+    report = streams.traffic_report(log, f"{scratch}/requests", f"{scratch}/aside", f"{scratch}/ck").collect()
+    assert [tuple(r)[1:] for r in report] == [("shop", 3, 1, 30, 0)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/aside").select("msg_offset", "value").collect()] == [rows[2]]
+    assert parsed.value == 4
