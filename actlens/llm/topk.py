op1_exact_topk: let the bit-sliced index rule out most rows

Symptom: The exact search for the nearest vectors computed the full inner product of nearly every row with every query, on top of the work of the bit-sliced index.
Evidence: On 8,500 vectors of 64 components, 8,452 rows a query were left as candidates, because the bound on the rounding error added up the worst case of every component.
Fix: The bound now comes from the lengths of what rounding leaves out (Cauchy-Schwarz), and levels are spaced to use all their bits; rows with the query's own id no longer take up places among the candidates.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 158 -> 126 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5227 -> 2364 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 429 -> 186 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 140 -> 125 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 99 -> 99 MB.

@@ -53,16 +53,28 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array([min(max(v, LONG.min), LONG.max) for v in exact], np.int64)
 
 
+def step(spread: float) -> float:
+    """Distance between levels so that KEPT_BITS bits cover the spread; 1 is exact for whole numbers."""
+    return max(1.0, float(spread) / (2 ** KEPT_BITS - 1))
+
+
+def longest(rows: np.ndarray) -> float:
+    """Length of the longest row vector."""
+    return float(np.sqrt(np.einsum("ij,ij->i", rows, rows).max(initial=0)))
+
+
 class BlockIndex:
     """Bit slices of one block of rows."""
 
     def __init__(self, values: np.ndarray):
         self.rows, self.width = values.shape
-        self.low = float(values.min(initial=0))
-        spread = int(values.max(initial=0) - self.low)
-        self.shift = max(0, spread.bit_length() - KEPT_BITS)
-        self.bits = max(1, spread.bit_length() - self.shift)
-        levels = np.floor((values - self.low) / 2.0 ** self.shift).astype(np.int64)
+        low, high = values.min(initial=0), values.max(initial=0)
+        place = (values - low) / step(high - low)
+        levels = np.rint(place).astype(np.int64)
+        self.bits = max(1, int(levels.max(initial=0)).bit_length())
+        # how far a row lies from its levels, and from the mean row, at most
+        self.blur = longest(place - levels)
+        self.reach = longest(place - place.mean(0)) if self.rows else 0.0
         words = -(-self.rows // 64)
         padded = np.zeros((self.width, words * 64), np.int64)
         padded[:, :self.rows] = levels.T
@@ -144,17 +156,18 @@ def search_block(index: BlockIndex, ids: np.ndarray, values: np.ndarray, query_i
     """
     width = max(index.width, queries.shape[1])
     values, queries = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (values, queries))
-    # large weights are rounded down too; the slack covers what this leaves out
-    cut = max(0, int(np.abs(queries).max(initial=0)).bit_length() - KEPT_BITS)
-    weights = np.sign(queries) * np.floor(np.abs(queries) / 2.0 ** cut)
-    top = float(2 ** index.bits - 1)
-    left = np.abs(queries) - np.abs(weights) * 2.0 ** cut
-    error = np.abs(weights).sum(1) * (1 if index.shift else 0) + np.ceil(left.sum(1) * (top + 1) / 2.0 ** cut)
-    sums = index.sums(weights[:, :index.width])
+    # no sum is off by more than the lengths of what rounding the rows and the weights leaves out
+    exact = queries[:, :index.width] / step(np.abs(queries).max(initial=0))
+    weights = np.rint(exact)
+    error = np.linalg.norm(weights, axis=1) * index.blur + np.linalg.norm(exact - weights, axis=1) * index.reach
+    if np.abs(values).max(initial=0) * np.abs(queries).max(initial=0) * width > LONG.max:
+        error[:] = LONG.max  # scores that stop at the largest long are equal, so any row may be among the best
+    sums = index.sums(weights)
     found = []
     for q in range(len(queries)):
-        rows = index.candidates(sums, q, int(error[q]) + 1, k + 1)
-        rows = rows[ids[rows] != query_ids[q]]
+        other = ids != query_ids[q]
+        rows = index.candidates(sums, q, int(2 * error[q]) + 1, k + len(ids) - int(other.sum()))
+        rows = rows[other[rows]]
         score = inner_products(values[rows], np.broadcast_to(queries[q], (len(rows), width)))
         best = np.lexsort((ids[rows], -score.astype(np.float64), -(score >> 1)))[:k] if len(rows) else rows
         found.append((np.full(len(best), query_ids[q]), ids[rows][best], score[best]))

@@ -162,6 +162,29 @@ def test_vector_search_is_exact(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_vector_index_leaves_few_rows_to_score(monkeypatch):
+    scored, score = [], topk.inner_products
+    monkeypatch.setattr(topk, "inner_products", lambda a, b: scored.append(len(a)) or score(a, b))
+    values = np.floor(np.random.default_rng(6).normal(0, 32, (4000, 64)))
+    topk.search_block(topk.BlockIndex(values), np.arange(4000), values, np.arange(50), values[:50], 5)
+    assert sum(scored) < 0.25 * 4000 * 50
+
+
+@pytest.mark.parametrize("scale, offset", [(1, 0), (40, 0), (40, 900), (1e5, -1e6), (2e9, 0)])
+def test_vector_index_finds_the_best_rows_of_any_size(scale, offset):
+    rng = np.random.default_rng(7)
+    values = np.floor(rng.normal(offset, scale, (300, 12)))
+    values[200:210] = values[0]
+    values[250, :3] *= 50
+    ids = np.append(np.arange(280), np.arange(20))  # some ids come twice
+    queries = np.append(values[:20], -values[20:30], axis=0)
+    found = list(zip(*topk.search_block(topk.BlockIndex(values), ids, values, np.arange(30), queries, 5)))
+    for q in range(30):
+        sums = [sum(int(x) * int(y) for x, y in zip(v, queries[q])) for v in values]
+        best = sorted((-min(max(s, -1 << 63), (1 << 63) - 1), i) for s, i in zip(sums, ids) if i != q)[:5]
+        assert [(-s, i) for s, i in best] == [(int(s), i) for query, i, s in found if query == q]
+
+
 def test_languages_are_learned_from_text(spark):
     rng = random.Random(5)
     alike = {"aa": "the of and in to is that", "bb": "der die und nicht ein ist zu"}
