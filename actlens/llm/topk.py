@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +29,18 @@ KEPT_BITS = 6
 LONG = np.iinfo(np.int64)
 
 
-def quantised(vectors: list) -> tuple[np.ndarray, np.ndarray]:
+def quantised(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Whole-number components ``floor(SCALE * x)`` and which vectors take part.
 
     Vectors that are null or hold a null or non-finite component don't.
     Shorter vectors are filled with zeros.
     """
-    width = max((len(v) for v in vectors if v is not None), default=0)
-    out, whole = np.zeros((len(vectors), width)), np.zeros(len(vectors), bool)
-    for i, v in enumerate(vectors):
-        if v is not None:
-            row = np.array(v, np.float64)
-            if np.isfinite(row).all():
-                out[i, :len(row)], whole[i] = row, True
+    lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(vectors), lengths.max(initial=0)))
+    components = vectors.flatten().cast(pa.float64(), safe=False)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = components.to_numpy(zero_copy_only=False)  # nulls become NaN
+    whole = vectors.is_valid().to_numpy(zero_copy_only=False) & np.isfinite(out).all(axis=1)
+    out[~whole] = 0
     return np.floor(out * SCALE), whole
 
 
@@ -180,7 +180,7 @@ def _blocks(rows: int, name: str):
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                values, whole = quantised(part.column("vector").to_pylist())
+                values, whole = quantised(part.column("vector"))
                 ids = part.column("id").to_numpy()[whole]
                 if len(ids):
                     yield pa.RecordBatch.from_pydict({

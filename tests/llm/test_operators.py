@@ -185,6 +185,15 @@ def test_vector_index_finds_the_best_rows_of_any_size(scale, offset):
         assert [(-s, i) for s, i in best] == [(int(s), i) for query, i, s in found if query == q]
 
 
+@pytest.mark.parametrize("component", [pa.float32(), pa.float64(), pa.int64()])
+def test_vectors_are_read_from_columns(component):
+    rows = [[9, 9, 9, 9], [1, 2], None, [], [None, 1], [3, -4, 5]]
+    values, whole = topk.quantised(pa.array(rows, pa.list_(component)).slice(1))
+    assert values.tolist() == [[256, 512, 0], [0] * 3, [0] * 3, [0] * 3, [768, -1024, 1280]]
+    assert whole.tolist() == [True, False, True, False, True]
+    assert topk.quantised(pa.array([None], pa.list_(component)))[1].tolist() == [False]
+
+
 def test_languages_are_learned_from_text(spark):
     rng = random.Random(5)
     alike = {"aa": "the of and in to is that", "bb": "der die und nicht ein ist zu"}
