visitor_sessions: drop copies of requests in the shuffle of the visits

Symptom: Grouping requests into visits moved every request twice: once by message offset to drop redelivered copies, then again by client and half hour.
Evidence: On 1,110,944 log lines the plan had three shuffles of 49, 65 and 37 MB for an input of 50 MB; the second carried two page addresses for most requests.
Fix: Copies of a message have the same client and time, so they are now dropped where the requests of a client's half hour meet, and these are summed up there without another shuffle or sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 377 -> 400 s, shuffle 1.83 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1385 -> 1293 s, shuffle 10.85 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 438 -> 390 s, shuffle 1.83 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -12,17 +12,24 @@ FOLLOWERS_PER_BLOCK = 10_000
 
 
 def visits(requests: DataFrame, client: str = "ip", time: str = "ts", order: str = "msg_offset",
-           page: str = "url", gap_minutes: int = 30) -> DataFrame:
+           page: str = "url", gap_minutes: int = 30, copies: bool = False) -> DataFrame:
     """Requests of each client grouped into visits, parted by more than ``gap_minutes`` of silence.
 
     All requests inside one slot of that length belong together, so they are
     first summed up per (client, slot).  A busy client thus spreads over many
     tasks, and ordering its slots touches few rows.  Of requests at the same
     time, the one with the lower ``order`` comes first.
+
+    With ``copies``, rows with the same ``order`` are copies of one request and
+    count once.  Having the same client and time, they meet in the shuffle
+    that brings each slot together.
     """
     seconds = gap_minutes * 60
     at = F.struct(time, order)
-    slots = (requests.groupBy(client, F.floor(F.unix_micros(time) / (seconds * 1_000_000)).alias("_slot"))
+    slotted = requests.withColumn("_slot", F.floor(F.unix_micros(time) / (seconds * 1_000_000)))
+    if copies:
+        slotted = slotted.repartition(client, "_slot").dropDuplicates([client, "_slot", order])
+    slots = (slotted.groupBy(client, "_slot")
              .agg(F.min(time).alias("_from"), F.max(time).alias("_to"), F.count(F.lit(1)).alias("_n"),
                   F.min_by(page, at).alias("_entry"), F.max_by(page, at).alias("_exit")))
     by_time = Window.partitionBy(client).orderBy("_slot")

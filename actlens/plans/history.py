@@ -14,7 +14,7 @@ from actlens.sources.tables import read_table
 def visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each client's visits to the shop; redelivered log messages count once."""
     requests = logs.parse_access_log(spark, base_dir).select("msg_offset", "ip", "ts", "url")
-    return ops.visits(requests.dropDuplicates(["msg_offset"]))
+    return ops.visits(requests, copies=True)
 
 
 VISITOR_SESSIONS_SQL = f"""

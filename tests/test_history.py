@@ -25,6 +25,20 @@ def test_visits_part_after_more_than_thirty_minutes(spark):
     assert got == [(3, "/0", "/2"), (2, "/3", "/4"), (1, "/5", "/5")]
 
 
+def test_redelivered_requests_count_once_without_a_shuffle_of_their_own(spark):
+    start = dt.datetime(2026, 3, 16, 10)
+    rows = [("a", start, 1, "/1"), ("a", start, 2, None), ("a", start + dt.timedelta(minutes=20), 3, "/3"),
+            ("a", None, 4, "/4"), (None, start, 5, "/5"), ("b", start, None, "/6"), ("b", start + dt.timedelta(hours=2), 7, "/7")]
+    schema = "ip string, ts timestamp, msg_offset long, url string"
+    once = history.visits(spark.createDataFrame(rows, schema))
+    copied = history.visits(spark.createDataFrame(rows + rows[::-1] + rows[:3], schema), copies=True)
+    assert Counter(map(tuple, copied.collect())) == Counter(map(tuple, once.collect()))
+    assert copied.count() == 5
+    # one shuffle for the slots, one for the visits
+    assert copied._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange") == 2
+    assert history.visits(spark.createDataFrame([], schema), copies=True).count() == 0
+
+
 def test_suggestions_do_not_depend_on_the_block_size(spark):
     edges = [(u, 1000) for u in range(50)] + [(1000, c) for c in range(2000, 2005)] + [(3, 2001), (7, 7), (1000, 3)]
     df = spark.createDataFrame(edges + edges[:9], "src long, dst long")
